@@ -44,4 +44,5 @@ def stand_in_prediction(col: str = "emg_0") -> Column:
     Null when ``emg_0`` is null or NaN.
     """
     c = F.col(col)
-    return F.when(~is_missing(col), F.pmod(c, F.lit(3.0)).cast("double"))
+    # Adding 0.0 turns a -0.0 remainder into 0.0.
+    return F.when(~is_missing(col), (F.pmod(c, F.lit(3.0)) + F.lit(0.0)).cast("double"))

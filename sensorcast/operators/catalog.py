@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from sensorcast.functions.predicates import is_active
 from sensorcast.functions.rotations import is_recording, rotations_from_filename, speed_class
 
-VERSION_ORDER = F.struct("landed_at", "recording_id")
+def version_order() -> F.Column:
+    """Order of a path's versions: landed_at, then recording_id."""
+    return F.struct("landed_at", "recording_id")
 
 STATUS_NOT_RECORDING = "not_recording"
 STATUS_BAD_NAME = "bad_name"
@@ -40,7 +42,7 @@ def recording_files(files: DataFrame) -> DataFrame:
 
 def latest_file_versions(files: DataFrame) -> DataFrame:
     """One row per exact ``file_path``: the version in force and how many versions landed."""
-    latest = F.max_by(F.struct("recording_id", "file_name", "landed_at", "checksum"), VERSION_ORDER)
+    latest = F.max_by(F.struct("recording_id", "file_name", "landed_at", "checksum"), version_order())
     return files.groupBy("file_path").agg(latest.alias("v"), F.count(F.lit(1)).alias("n_versions")).select(
         "file_path",
         F.col("v.recording_id").alias("recording_id"),
@@ -103,14 +105,14 @@ def line_counts(samples: DataFrame, distinct: bool) -> DataFrame:
 
 def recording_catalog(files: DataFrame, samples: DataFrame) -> DataFrame:
     """Every catalogue row with its parsed rotations, class, status, sample counts and copies elsewhere."""
-    per_path = files.groupBy("file_path").agg(F.max(VERSION_ORDER).alias("latest"))
+    per_path = files.groupBy("file_path").agg(F.max(version_order()).alias("latest"))
     per_name = files.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_name"))
     per_name_path = files.groupBy("file_name", "file_path").agg(F.count(F.lit(1)).alias("n_name_path"))
     counts = line_counts(samples.join(files.select("recording_id"), "recording_id", "left_semi"), distinct=True)
     status = (
         F.when(~F.col("is_recording"), STATUS_NOT_RECORDING)
         .when(F.col("rotations").isNull(), STATUS_BAD_NAME)
-        .when(VERSION_ORDER < F.col("latest"), STATUS_SUPERSEDED)
+        .when(version_order() < F.col("latest"), STATUS_SUPERSEDED)
         .otherwise(STATUS_CURRENT)
     )
     return (

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from sensorcast import workspace
 from sensorcast.operators import catalog, labelling
-from sensorcast.operators.catalog import VERSION_ORDER
+from sensorcast.operators.catalog import version_order
 from sensorcast.operators.samples import SAMPLE_KEY, dedupe_samples
+from sensorcast.plans import duckdb_sql as sql
 from sensorcast.schema import CHANNELS
 from sensorcast.sources import tables
 
@@ -95,7 +96,7 @@ def versions_in_force(arrivals: DataFrame, state: DataFrame | None = None) -> Da
     rows = arrivals.select(*cols)
     if state is not None:
         rows = rows.unionByName(state.select(*cols))
-    rows = rows.dropDuplicates(["recording_id"]).withColumn("order", VERSION_ORDER)
+    rows = rows.dropDuplicates(["recording_id"]).withColumn("order", version_order())
     last = rows.groupBy("file_path").agg(
         F.max_by("checksum", "order").alias("last_checksum"), F.max("order").alias("last_order")
     )
@@ -139,3 +140,30 @@ def refresh_labelled_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     samples = tables.raw_samples(spark, tables_dir)
     in_force = versions_in_force(refresh_arrivals(files))
     return refreshed_corpus(in_force, files, samples)
+
+
+# Reference SQL (DuckDB) for the jobs above.
+LABEL_CORPUS_CLASSES_SQL = sql.with_prelude(
+    f"SELECT recording_id, file_path, line_no, rotations, label, {sql.channels()} FROM corpus_all"
+)
+
+LABEL_CORPUS_REGRESSION_SQL = sql.with_prelude(
+    f"SELECT recording_id, file_path, line_no, CAST(rotations AS DOUBLE) AS label, {sql.channels()} FROM corpus_all"
+)
+
+# Window formulation of the merge: an arrival is skipped when its checksum equals the previous one's.
+REFRESH_LABELLED_CORPUS_SQL = sql.with_prelude_and(
+    """
+arr AS (SELECT v.recording_id, v.file_path, v.landed_at, f.checksum, v.label
+        FROM valid v JOIN sensor_files f USING (recording_id)),
+seq AS (SELECT *, lag(checksum) OVER (PARTITION BY file_path ORDER BY landed_at, recording_id) AS prev FROM arr),
+kept AS (SELECT * FROM seq WHERE NOT (checksum IS NOT NULL AND prev IS NOT NULL AND checksum = prev)),
+in_force AS (SELECT * FROM kept
+             QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY landed_at DESC, recording_id DESC) = 1)
+""",
+    f"""
+SELECT f.file_path, s.recording_id, s.line_no, f.label, {sql.channels('s.')}
+FROM raw_samples s JOIN in_force f USING (recording_id)
+QUALIFY row_number() OVER (PARTITION BY s.recording_id, s.line_no) = 1
+""",
+)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorcast.operators import sketches, splits, votes
+from sensorcast.plans import duckdb_sql as sql
 from sensorcast.plans.common import corpus
 
 
@@ -40,3 +41,38 @@ def samples_per_class_and_split(spark: SparkSession, tables_dir: str) -> DataFra
 def approx_channel_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """5th, 50th and 95th percentile of each per-sample feature per class, from mergeable sketches."""
     return sketches.approx_percentiles(corpus(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) for the jobs above.
+SPLIT_TRAIN_TEST_SQL = sql.with_prelude(
+    f"SELECT recording_id, line_no, label, CASE WHEN {sql.SAMPLE_TRAINS} THEN 'train' ELSE 'test' END AS split FROM corpus"
+)
+
+SPLIT_BY_RECORDING_SQL = sql.with_prelude(
+    f"""
+SELECT recording_id, label, count(*) AS n_samples,
+       CASE WHEN {sql.RECORDING_TRAINS} THEN 'train' ELSE 'test' END AS split
+FROM corpus GROUP BY recording_id, label
+"""
+)
+
+ASSIGN_FOLDS_SQL = sql.with_prelude(
+    f"""
+SELECT recording_id, line_no, CAST({sql.h("'fold:' || " + sql.SAMPLE_KEY_TEXT)} % 10 AS INTEGER) AS fold
+FROM corpus WHERE {sql.SAMPLE_TRAINS}
+"""
+)
+
+INDEX_LABELS_SQL = sql.with_prelude(
+    f"""
+SELECT label, count(*) AS n, CAST(row_number() OVER (ORDER BY count(*) DESC, label) - 1 AS DOUBLE) AS label_index
+FROM corpus WHERE {sql.SAMPLE_TRAINS} GROUP BY label
+"""
+)
+
+SAMPLES_PER_CLASS_AND_SPLIT_SQL = sql.with_prelude(
+    f"""
+SELECT label, CASE WHEN {sql.SAMPLE_TRAINS} THEN 'train' ELSE 'test' END AS split, count(*) AS n
+FROM corpus GROUP BY ALL
+"""
+)

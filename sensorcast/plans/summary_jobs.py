@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorcast.operators import summaries
+from sensorcast.plans import duckdb_sql as sql
 from sensorcast.plans.common import corpus
 from sensorcast.sources import tables
 
@@ -49,3 +50,37 @@ def label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active training samples per speed class."""
     return corpus(spark, tables_dir).groupBy("label").agg(F.count(F.lit(1)).alias("n"))
 
+
+
+# Reference SQL (DuckDB) for the jobs above.
+SUMMARIZE_CHANNELS_SQL = f"SELECT {sql.summary_lists()} FROM raw_samples WHERE {sql.ACTIVE}"
+
+SUMMARIZE_RECORDINGS_SQL = sql.with_prelude(
+    f"SELECT recording_id, label, {sql.summary_lists()} FROM corpus GROUP BY recording_id, label"
+)
+
+SUMMARIZE_RECORDING_WINDOWS_SQL = sql.with_prelude(
+    f"""
+SELECT recording_id, label, to_timestamp(epoch_us(recorded_at) // 1000000) AS window_start,
+       count(*) AS n_active, {sql.summary_lists()}
+FROM corpus WHERE recorded_at IS NOT NULL GROUP BY ALL
+"""
+)
+
+UNION_SUMMARIES_SQL = sql.with_prelude_and(
+    """
+s AS (
+  SELECT c.recording_id, c.file_path, c.label, count(*) AS n_active, avg(c.gyro_x) AS avg_gyro_x, f.landed_at
+  FROM corpus c JOIN sensor_files f USING (recording_id) GROUP BY c.recording_id, c.file_path, c.label, f.landed_at
+)
+""",
+    """
+SELECT 'a' AS corpus, recording_id, label, n_active, avg_gyro_x FROM s
+WHERE landed_at < TIMESTAMPTZ '2026-03-16 00:00:00+00'
+UNION ALL
+SELECT 'b' AS corpus, recording_id, label, n_active, avg_gyro_x FROM s
+WHERE contains(file_path, '/session-') OR starts_with(file_path, 'landing/replay/')
+""",
+)
+
+LABEL_COUNTS_SQL = sql.with_prelude("SELECT label, count(*) AS n FROM corpus GROUP BY label")

@@ -14,6 +14,7 @@ from sensorcast.functions.predicates import stand_in_prediction
 from sensorcast.operators import labelling, votes
 from sensorcast.operators.samples import filter_active
 from sensorcast.operators.splits import sample_trains
+from sensorcast.plans import duckdb_sql as sql
 from sensorcast.plans.common import corpus
 from sensorcast.sources import tables
 
@@ -116,3 +117,91 @@ def evaluate_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return valid.agg(F.count(F.lit(1)).alias("n"), F.avg(err * err).alias("mse")).select(
         "n", F.when(F.col("n") > 0, F.sqrt("mse")).alias("rmse")
     )
+
+
+# Reference SQL (DuckDB) for the jobs above.
+_COUNTS = f"""
+p AS (SELECT recording_id, {sql.STAND_IN} AS prediction FROM raw_samples WHERE {sql.ACTIVE}),
+counts AS (SELECT recording_id, prediction, count(*) AS n FROM p WHERE prediction IS NOT NULL GROUP BY ALL)
+"""
+
+PREDICTION_COUNTS_SQL = f"WITH {_COUNTS} SELECT recording_id, prediction, n FROM counts"
+
+MAJORITY_VOTE_SQL = f"""WITH {_COUNTS}
+SELECT recording_id, prediction FROM counts
+QUALIFY row_number() OVER (PARTITION BY recording_id ORDER BY n DESC, prediction) = 1
+"""
+
+RANK_CLASSES_SQL = f"""WITH {_COUNTS}
+SELECT recording_id, prediction, n,
+       CAST(row_number() OVER (PARTITION BY recording_id ORDER BY n DESC, prediction) AS INTEGER) AS rank
+FROM counts
+"""
+
+TOP_CLASS_SQL = f"""WITH {_COUNTS}
+SELECT recording_id, prediction, n AS votes, sum(n) OVER (PARTITION BY recording_id) AS n FROM counts
+QUALIFY row_number() OVER (PARTITION BY recording_id ORDER BY n DESC, prediction) = 1
+"""
+
+_INDEXED = f"""
+cp AS (SELECT recording_id, line_no, label, {sql.STAND_IN} AS prediction FROM corpus),
+ci AS (SELECT label, row_number() OVER (ORDER BY count(*) DESC, label) - 1 AS label_index FROM corpus GROUP BY label)
+"""
+
+DECODE_CLASS_SQL = sql.with_prelude_and(
+    _INDEXED,
+    """
+SELECT p.prediction, ci.label, count(*) AS n FROM cp p LEFT JOIN ci ON ci.label_index = p.prediction
+WHERE p.prediction IS NOT NULL GROUP BY p.prediction, ci.label
+""",
+)
+
+CONFUSION_COUNTS_SQL = sql.with_prelude_and(
+    _INDEXED,
+    """
+SELECT p.label AS true_label, ci.label AS predicted_label, count(*) AS n
+FROM cp p LEFT JOIN ci ON ci.label_index = p.prediction
+WHERE p.prediction IS NOT NULL GROUP BY p.label, ci.label
+""",
+)
+
+RECORDING_DECISION_ACCURACY_SQL = sql.with_prelude_and(
+    _INDEXED
+    + """,
+cnt AS (SELECT recording_id, prediction, count(*) AS n FROM cp WHERE prediction IS NOT NULL GROUP BY ALL),
+dec AS (SELECT recording_id, prediction FROM cnt
+        QUALIFY row_number() OVER (PARTITION BY recording_id ORDER BY n DESC, prediction) = 1),
+truth AS (SELECT recording_id, min(label) AS true_label FROM corpus GROUP BY recording_id)
+""",
+    """
+SELECT count(*) AS n_recordings, count(*) FILTER (WHERE ci.label = t.true_label) AS n_correct,
+       CASE WHEN count(*) > 0 THEN CAST(count(*) FILTER (WHERE ci.label = t.true_label) AS DOUBLE) / count(*) END AS accuracy
+FROM dec d JOIN truth t USING (recording_id) LEFT JOIN ci ON ci.label_index = d.prediction
+""",
+)
+
+EVALUATE_ACCURACY_SQL = sql.with_prelude_and(
+    f"""
+r AS (SELECT *, {sql.SAMPLE_TRAINS} AS trains, {sql.STAND_IN} AS prediction FROM corpus),
+ci AS (SELECT label, row_number() OVER (ORDER BY count(*) DESC, label) - 1 AS label_index FROM r WHERE trains GROUP BY label)
+""",
+    """
+SELECT count(*) AS n, count(*) FILTER (WHERE r.prediction = ci.label_index) AS n_correct,
+       CASE WHEN count(*) > 0 THEN CAST(count(*) FILTER (WHERE r.prediction = ci.label_index) AS DOUBLE) / count(*) END AS accuracy
+FROM r LEFT JOIN ci USING (label) WHERE NOT r.trains AND r.prediction IS NOT NULL
+""",
+)
+
+EVALUATE_RMSE_SQL = sql.with_prelude_and(
+    f"""
+rs AS (
+  SELECT s.recording_id, s.line_no, s.emg_0, CAST(v.rotations AS DOUBLE) AS label
+  FROM raw_samples s JOIN valid v USING (recording_id) WHERE {sql.ACTIVE}
+  QUALIFY row_number() OVER (PARTITION BY s.recording_id, s.line_no) = 1
+)
+""",
+    f"""
+SELECT count(*) AS n, CASE WHEN count(*) > 0 THEN sqrt(avg(power(5000 + 25 * emg_0 - label, 2))) END AS rmse
+FROM rs WHERE emg_0 IS NOT NULL AND NOT {sql.isnan('emg_0')}
+""",
+)
