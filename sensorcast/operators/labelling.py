@@ -32,14 +32,18 @@ def corpus_samples(files: DataFrame, samples: DataFrame, active_only: bool = Fal
     """Distinct samples of the current, validly named recordings.
 
     Columns: recording_id, file_path, line_no, rotations, label, recorded_at and
-    the 34 channels. Filters run before the join and the de-duplication, so
-    they reach the scan.
+    the 34 channels. Filters reach the scan; samples of other recordings are
+    dropped by a semi-join before the shuffle, copies are removed while the
+    rows hold only fixed-width columns (a hash aggregation), and the
+    recording's path and class are attached afterwards.
     """
     if active_only:
         samples = filter_active(samples)
     recs = current_recordings(files).select("recording_id", "file_path", "rotations", "label")
-    rows = samples.select(*SAMPLE_KEY, "recorded_at", *CHANNELS).join(recs, "recording_id")
-    return dedupe_samples(rows).select(
+    rows = samples.select(*SAMPLE_KEY, "recorded_at", *CHANNELS).join(
+        recs.select("recording_id"), "recording_id", "left_semi"
+    )
+    return dedupe_samples(rows).join(recs, "recording_id").select(
         "recording_id", "file_path", "line_no", "rotations", "label", "recorded_at", *CHANNELS
     )
 
@@ -56,4 +60,5 @@ def regression_samples(files: DataFrame, samples: DataFrame, active_only: bool =
     if active_only:
         samples = filter_active(samples)
     recs = labelled_recordings(files).select("recording_id", F.col("rotations").cast("double").alias("label"))
-    return dedupe_samples(samples.join(recs, "recording_id"))
+    rows = samples.join(recs.select("recording_id"), "recording_id", "left_semi")
+    return dedupe_samples(rows).join(recs, "recording_id")

@@ -46,7 +46,7 @@ def read_corpus(spark: SparkSession, path: str, columns: tuple[str, ...]) -> Dat
 
 def write_quarantine(files: DataFrame, path: str) -> None:
     """Writes the recording files with unreadable names and the reason."""
-    catalog.bad_names(files).coalesce(1).write.mode("overwrite").parquet(path)
+    catalog.bad_names(files).write.mode("overwrite").parquet(path)
 
 
 def label_corpus(
@@ -129,8 +129,10 @@ def refreshed_corpus(in_force: DataFrame, files: DataFrame, samples: DataFrame)
     recs = in_force.select("file_path", "recording_id").join(
         catalog.labelled_recordings(files).select("recording_id", "label"), "recording_id"
     )
-    rows = samples.select(*SAMPLE_KEY, *CHANNELS).join(recs, "recording_id")
-    return dedupe_samples(rows).select("file_path", "recording_id", "line_no", "label", *CHANNELS)
+    rows = samples.select(*SAMPLE_KEY, *CHANNELS).join(recs.select("recording_id"), "recording_id", "left_semi")
+    return dedupe_samples(rows).join(recs, "recording_id").select(
+        "file_path", "recording_id", "line_no", "label", *CHANNELS
+    )
 
 
 def refresh_labelled_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:

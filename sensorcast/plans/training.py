@@ -39,7 +39,7 @@ LABEL = "label"
 LABEL_INDEX = "label_index"
 FEATURES = "features"
 PCA_FEATURES = "pcaFeatures"
-CV_PARALLELISM = 4
+CV_PARALLELISM = 8
 
 
 def label_indexer(train: DataFrame) -> StringIndexerModel:
@@ -133,7 +133,7 @@ def ensure_nonempty_folds(train: DataFrame, num_folds: int, key: str) -> tuple[D
 
 
 def cross_validate(
-    train: DataFrame, preset: Preset, num_folds: int | None = None, parallelism: int = CV_PARALLELISM
+    train: DataFrame, preset: Preset, num_folds: int | None = None, parallelism: int | None = None
 ) -> CrossValidatorModel:
     """Grid search over ``maxDepth`` with the keyed ``fold`` column, then a refit of the best on all rows."""
     pipeline = chain(preset)
@@ -146,7 +146,7 @@ def cross_validate(
         numFolds=num_folds or preset.num_folds,
         foldCol="fold",
         seed=preset.seed,
-        parallelism=parallelism,
+        parallelism=parallelism or CV_PARALLELISM,
     )
     return cv.fit(train)
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from sensorcast.operators import samples
 from sensorcast.streaming.jobs import sessions_from_seconds
 
@@ -79,8 +81,9 @@ def test_sessions_match_brute_force(spark):
         [("s", ts(sec), ts(lo), ts(hi), n, n, n) for sec, (lo, hi, n) in per_second.items()],
         "sender string, window_start timestamp, first_at timestamp, last_at timestamp, n_lines bigint, n_samples bigint, n_active bigint",
     )
-    got = sorted(
-        (int((r.session_start - EPOCH) / dt.timedelta(microseconds=1)), int((r.session_end - EPOCH) / dt.timedelta(microseconds=1)), r.n_lines)
-        for r in sessions_from_seconds(df).collect()
+    epoch_us = int(EPOCH.timestamp() * 1_000_000)
+    out = sessions_from_seconds(df).select(
+        F.unix_micros("session_start").alias("start"), F.unix_micros("session_end").alias("end"), "n_lines"
     )
+    got = sorted((r.start - epoch_us, r.end - epoch_us, r.n_lines) for r in out.collect())
     assert got == brute_sessions(times, 30_000_000)
