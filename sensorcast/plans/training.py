@@ -39,7 +39,6 @@ LABEL = "label"
 LABEL_INDEX = "label_index"
 FEATURES = "features"
 PCA_FEATURES = "pcaFeatures"
-CV_PARALLELISM = 8
 
 
 def label_indexer(train: DataFrame) -> StringIndexerModel:
@@ -146,7 +145,7 @@ def cross_validate(
         numFolds=num_folds or preset.num_folds,
         foldCol="fold",
         seed=preset.seed,
-        parallelism=parallelism or CV_PARALLELISM,
+        parallelism=parallelism or preset.cv_parallelism,
     )
     return cv.fit(train)
 
@@ -269,8 +268,12 @@ def train_on_recording_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cross_validate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mean 10-fold accuracy per tree depth of the per-sample chain and which depth is best."""
-    saved = train(spark, tables_dir, UNAGGREGATED)
+    """Mean 10-fold accuracy per tree depth of the per-sample chain and which depth is best.
+
+    The tuned model (the best depth refitted on all training rows) is the one
+    the per-sample training saves; it is reused when already saved.
+    """
+    saved = ensure_model(spark, tables_dir, UNAGGREGATED.name)
     grid = UNAGGREGATED.depth_grid
     metrics = [saved.report["avg_metrics"].get(str(d)) for d in grid]
     best = saved.report["best_depth"]

@@ -71,12 +71,16 @@ class Preset:
     num_folds: int
     seed: int = 42
     train_percent: int = 70
+    # Pipeline fits run at once during cross-validation.
+    cv_parallelism: int = 8
 
 
 # One training row per sample: 20 raw channels, a rotation onto all 20 principal components.
 UNAGGREGATED = Preset("unaggregated", SAMPLE_FEATURES, 20, (10, 20, 30), 10)
 # One training row per recording: min/avg/max of all channels, 60 components.
-AGGREGATED = Preset("aggregated", SUMMARY_FEATURES, 60, (5, 10, 20, 30), 3)
+# Its folds are fitted one at a time: concurrent eigen-solves of the wide, rank-deficient covariance
+# were seen to fail to converge, and the fits are small.
+AGGREGATED = Preset("aggregated", SUMMARY_FEATURES, 60, (5, 10, 20, 30), 3, cv_parallelism=1)
 # Per-sample model over all 34 channels, otherwise as UNAGGREGATED.
 UNAGGREGATED_ALL_CHANNELS = Preset("unaggregated_all_channels", CHANNELS, 20, (10, 20, 30), 10)
 
