@@ -188,7 +188,7 @@ def train(
         indexed_train, folds = ensure_nonempty_folds(indexer.transform(train_rows), preset.num_folds, key)
         if folds >= 2:
             cv_model = cross_validate(indexed_train, preset, folds)
-            best, avg_metrics = cv_model.bestModel, list(cv_model.avgMetrics)
+            best, avg_metrics = cv_model.bestModel, [float(m) for m in cv_model.avgMetrics]
         else:
             # Too few complete rows to hold any out: fit the first depth of the grid on all of them.
             best, avg_metrics = chain(preset, preset.depth_grid[0]).fit(indexed_train), []
@@ -206,7 +206,7 @@ def train(
         "n_test_recordings": n_test_recordings,
         "best_depth": best_depth(avg_metrics, preset.depth_grid) if avg_metrics else preset.depth_grid[0],
         "accuracy": (n_correct / n_test) if n_test else None,
-        "avg_metrics": {str(d): m for d, m in zip(preset.depth_grid, avg_metrics)},
+        "avg_metrics": {str(d): float(m) for d, m in zip(preset.depth_grid, avg_metrics)},
         "num_folds": folds,
         "label_counts": label_counts,
     }
