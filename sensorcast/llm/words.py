@@ -7,6 +7,7 @@ depend on Python. Texts are handled in pieces of a few MB to keep the arrays sma
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import copy
 
 import numpy as np
 import pyarrow as pa
@@ -91,7 +92,8 @@ class Words:
         inside[1:-1] = word_bytes[self.data]
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         self.starts, self.ends = edges[::2], edges[1::2]
-        self.hashes = range_hashes(prefix_hashes(self.data), self.starts, self.ends)
+        self.prefix = prefix_hashes(self.data)
+        self.hashes = range_hashes(self.prefix, self.starts, self.ends)
         #: Words first[i] to first[i + 1] belong to text i.
         self.first = np.searchsorted(self.starts, self.text_starts)
 
@@ -99,6 +101,13 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
 
+    def at(self, chosen: np.ndarray) -> Words:
+        """Only the chosen words, no longer tied to their texts."""
+        out = copy(self)
+        out.starts, out.ends, out.hashes = self.starts[chosen], self.ends[chosen], self.hashes[chosen]
+        out.first = np.array([0, len(chosen)])
+        return out
+
     def texts_of(self) -> np.ndarray:
         """Text number of each word."""
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
