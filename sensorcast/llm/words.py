@@ -54,10 +54,11 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def prefix_hashes(data: np.ndarray) -> np.ndarray:
-    """Running hash of the bytes; range_hashes takes any range out of it."""
+    """Running hash of bytes or other small numbers; range_hashes takes any range out of it."""
     up, _ = powers(len(data) + 1)
+    values = _BYTE_VALUES[data] if data.dtype == np.uint8 else mix(data.astype(np.uint64) + np.uint64(_BASE))
     out = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * up[:-1], out=out[1:])
+    np.cumsum(values * up[:-1], out=out[1:])
     return out
 
 
