@@ -23,6 +23,23 @@ def summary_arrays(channels: Sequence[str] = CHANNELS) -> list[Column]:
     ]
 
 
+def partial_summary(channels: Sequence[str] = CHANNELS) -> list[Column]:
+    """Arrays from which ``merged_summary`` makes the summary of several sets of rows together."""
+    parts = {"min_values": F.min, "sums": F.sum, "counts": F.count, "max_values": F.max}
+    return [F.array(*[f(c) for c in channels]).alias(name) for name, f in parts.items()]
+
+
+def merged_summary(n_channels: int = len(CHANNELS)) -> list[Column]:
+    """The arrays of ``summary_arrays`` from rows of ``partial_summary``."""
+    each = range(n_channels)
+    means = [F.try_divide(F.sum(F.col("sums")[i]), F.sum(F.col("counts")[i])) for i in each]
+    return [
+        F.array(*[F.min(F.col("min_values")[i]) for i in each]).alias("min_values"),
+        F.array(*means).alias("avg_values"),
+        F.array(*[F.max(F.col("max_values")[i]) for i in each]).alias("max_values"),
+    ]
+
+
 def flatten_summary() -> list[Column]:
     """The 102 named statistics (``min_emg_0`` ...) read back from the three arrays, grouped per channel group."""
     index = {c: i for i, c in enumerate(CHANNELS)}

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sensorcast import workspace
 from sensorcast.functions.timebuckets import utc_day
 from sensorcast.sources import feed, tables
 
@@ -24,36 +23,26 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def spark_type_name(dtype: T.DataType) -> str:
-    """Field type as reported with a model: bigint, double, boolean or string."""
-    if isinstance(dtype, T.LongType):
-        return "bigint"
-    if isinstance(dtype, T.DecimalType) and dtype.scale == 0:
-        return "bigint"
-    if isinstance(dtype, (T.DoubleType, T.DecimalType)):
-        return "double"
-    if isinstance(dtype, T.BooleanType):
-        return "boolean"
-    return "string"
+def infer_schema(lines: DataFrame) -> DataFrame:
+    """Per top-level field of the feed's objects, as written: ``field`` and ``data_type``.
 
-
-def infer_schema(spark: SparkSession, lines: DataFrame, work_dir: str) -> T.StructType:
-    """Sample schema of the good feed lines, inferred by Spark's JSON reader over every line.
-
-    The cleaned object and array lines are written once as text below
-    ``work_dir`` and read back with schema inference, which merges per-task
-    schemas in a tree: integers infer as bigint, any fraction or NaN as
-    double, mixed kinds and all-null fields as string.
+    bigint if all values are integers, double if all are numbers, boolean if
+    all are true or false, string otherwise. Nulls fit any type; a field
+    without another value is a string.
     """
-    good = feed.with_parsed(lines).where(F.col("bad_reason").isNull()).select(F.col("text").alias("value"))
-    path = f"{work_dir}/good_lines"
-    good.write.mode("overwrite").text(path)
-    schema = spark.read.option("allowNonNumericNumbers", "true").json(path).schema
-    return T.StructType([f for f in schema.fields if f.name != "_corrupt_record"])
+    text = feed.clean_text(F.col("value"))
+    objects = feed.parse_elements(text, T.MapType(T.StringType(), T.VariantType()))
+    fields = lines.select(F.explode(objects).alias("object")).select(F.explode("object").alias("field", "value"))
+    kind = F.coalesce(F.schema_of_variant("value"), F.lit("VOID"))
+    # Integers beyond a bigint are read as decimals of 19 digits or more; 1.0 as one of few.
+    whole = (kind == "BIGINT") | kind.rlike(r"^DECIMAL\((19|[23]\d),0\)$")
+    number = whole | kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
+    kinds = fields.select("field", whole.alias("whole"), number.alias("number"), (kind == "BOOLEAN").alias("boolean"), (kind == "VOID").alias("void"))
+    known = kinds.groupBy("field").agg(*[F.bool_and(F.when(~F.col("void"), F.col(c))).alias(c) for c in ("whole", "number", "boolean")])
+    data_type = F.when(F.col("whole"), "bigint").when(F.col("number"), "double").when(F.col("boolean"), "boolean").otherwise("string")
+    return known.select("field", data_type.alias("data_type"))
 
 
 def infer_sample_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Field names and types of the feed's samples, as stored with a model."""
-    schema = infer_schema(spark, tables.live_lines(spark, tables_dir), workspace.run_dir(spark, "infer_sample_schema"))
-    rows = [(f.name, spark_type_name(f.dataType)) for f in schema.fields]
-    return spark.createDataFrame(rows, "field string, data_type string")
+    return infer_schema(tables.live_lines(spark, tables_dir))

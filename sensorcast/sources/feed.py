@@ -22,8 +22,9 @@ from sensorcast.schema import CHANNELS
 REASON_BLANK = "blank"
 REASON_NOT_JSON = "not_json"
 
-# Quoted spellings that Spark's JSON reader would otherwise turn into special doubles.
-_QUOTED_SPECIAL_NUMBER = r'(:\s*)"[+-]?(?:NaN|Infinity|INF|Inf)"'
+# Quoted spellings in channel fields that Spark's JSON reader would otherwise turn into special doubles.
+_QUOTED_SPECIAL_NUMBER = rf'("(?:{"|".join(CHANNELS)})"\s*:\s*)"[+-]?(?:NaN|Infinity|INF|Inf)"'
+_STRICT = {"allowSingleQuotes": "false"}
 
 SAMPLE_ELEMENT = T.StructType(
     [
@@ -39,10 +40,22 @@ def clean_text(value: Column) -> Column:
     return strip_line(value)
 
 
+def parse_elements(text: Column, element: T.DataType) -> Column:
+    """Array with the objects of a good line; null for a line that is not one object or array of objects.
+
+    The text is read inside brackets of its own, so text after the JSON value
+    is an error or gives a second element.
+    """
+    wrapped = F.concat(F.lit("["), text, F.lit("]"))
+    one = F.from_json(wrapped, T.ArrayType(element), _STRICT)
+    burst = F.from_json(wrapped, T.ArrayType(T.ArrayType(element)), _STRICT)
+    objects = F.when(text.startswith("{") & (F.size(one) == 1), one).when(text.startswith("[") & (F.size(burst) == 1), burst[0])
+    return F.when(F.forall(objects, lambda o: o.isNotNull()), objects)
+
+
 def parse_samples(text: Column) -> Column:
     """Array of sample structs for a good line; null for a line that is not an object or array of objects."""
-    no_quoted_specials = F.regexp_replace(text, _QUOTED_SPECIAL_NUMBER, "$1null")
-    return F.from_json(no_quoted_specials, T.ArrayType(SAMPLE_ELEMENT))
+    return parse_elements(F.regexp_replace(text, _QUOTED_SPECIAL_NUMBER, "$1null"), SAMPLE_ELEMENT)
 
 
 def with_parsed(lines: DataFrame) -> DataFrame:
@@ -50,7 +63,7 @@ def with_parsed(lines: DataFrame) -> DataFrame:
     text = clean_text(F.col("value"))
     return (
         lines.withColumn("text", text)
-        .withColumn("samples", F.filter(parse_samples(F.col("text")), lambda s: s.isNotNull()))
+        .withColumn("samples", parse_samples(F.col("text")))
         .withColumn("n_samples", F.coalesce(F.size("samples"), F.lit(0)))
         .withColumn(
             "bad_reason",

@@ -49,11 +49,11 @@ def live_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def live_lines_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The live feed as a stream of the files named ``live_lines*.parquet`` in ``tables_dir``."""
-    reader = spark.readStream.schema(LIVE_LINES_SCHEMA).option("pathGlobFilter", f"{LIVE_LINES}*.parquet")
+    """The live feed as a stream of ``live_lines*.parquet`` in ``tables_dir``, each a file or a folder of part files."""
+    reader = spark.readStream.schema(LIVE_LINES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir.rstrip("/"))
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{LIVE_LINES}*.parquet")
 
 
 SAMPLE_COLUMNS = ("recording_id", "line_no", "recorded_at", *CHANNELS)

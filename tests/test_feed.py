@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from sensorcast.plans import feed_jobs
 from sensorcast.sources import feed
 
 # Made-up feed lines for the test, including deliberately broken ones.
@@ -58,3 +59,34 @@ def test_parse_json_lines_law(spark):
         ("not_json", 4),
     ]
     assert out.where(F.col("sender") != "band-x").count() == 0
+
+
+# Made-up lines that are almost JSON objects.
+BAD_LINES = ['{"emg_0":1} junk', '{"emg_0":1}{"emg_0":2}', "{'emg_0': 1}", '[null,{"emg_0":1}]', '[{"emg_0":1}] x', '{"emg_0":1},{"emg_0":2}', "NaN"]
+
+
+def values(spark, lines):
+    return spark.createDataFrame([(None, None, v) for v in lines], "received_at timestamp, sender string, value string")
+
+
+def test_lines_that_are_almost_json_give_nothing(spark):
+    assert feed.parse_json_lines(values(spark, BAD_LINES)).count() == 0
+    assert feed.bad_lines(values(spark, BAD_LINES)).count() == len(BAD_LINES)
+
+
+def test_quoted_special_number_is_kept_as_label(spark):
+    row = feed.parse_json_lines(values(spark, ['{"label":"NaN","emg_0":"NaN","emg_1":NaN}'])).first()
+    assert row.label == "NaN" and row.emg_0 is None and row.emg_1 != row.emg_1
+
+
+def test_inferred_types(spark):
+    lines = [
+        '{"emg_0":1,"EMG_0":1.5,"a":1,"b":{},"c":null,"d":true,"e":NaN,"f":1.0,"g":12345678901234567890}',
+        '[{"emg_0":2,"a":"","d":null,"e":3},\n{"d":false}]',
+        "not json",
+    ]
+    found = {r.field: r.data_type for r in feed_jobs.infer_schema(values(spark, lines)).collect()}
+    assert found == {
+        "emg_0": "bigint", "EMG_0": "double", "a": "string", "b": "string", "c": "string",
+        "d": "boolean", "e": "double", "f": "double", "g": "bigint",
+    }
