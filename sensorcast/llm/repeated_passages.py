@@ -2,7 +2,7 @@
 
 Every 50-byte string of every text is looked at, so the suffixes are never shuffled one by one:
 
-1. The first digit of a suffix is the smallest hash among the 12-byte strings of its first 50 bytes. Neighbouring
+1. The first digit of a suffix is the smallest hash among the 8-byte strings of its first 50 bytes. Neighbouring
    suffixes mostly share it, so they travel as one run of text to the bucket of that digit. Equal 50-byte strings have
    the same digit and meet in the same bucket.
 2. Runs that a task sees in several documents are sent once, for the smallest document; the others are settled there.
@@ -29,8 +29,8 @@ from sensorcast.llm.storage import table
 from sensorcast.llm.words import mix, pieces, prefix_hashes, range_hashes
 
 DEPTH = 50
-GRAM = 12
-BUCKET_BYTES = 4 << 20
+GRAM = 8
+BUCKET_BYTES = 3 << 20
 
 #: Where each sorting pass reads eight bytes of a suffix; together they cover its first 50 bytes.
 PASSES = ((0, 8), (16, 24), (32, 40, 42))
@@ -45,9 +45,7 @@ def _words_at_every_byte(data: bytes) -> np.ndarray:
 
 def _first_digits(data: bytes) -> np.ndarray:
     """Smallest hash among the grams of the DEPTH bytes from each position."""
-    words = _words_at_every_byte(data + bytes(GRAM))
-    n = len(data)
-    least = ((words[:n] * _ODD + words[GRAM - 8 : n + GRAM - 8] * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)).astype(np.uint32)
+    least = (mix(_words_at_every_byte(data)) >> np.uint64(32)).astype(np.uint32)
     width, grams = 1, DEPTH - GRAM + 1
     while width < grams:
         step = min(width, grams - width)
@@ -97,21 +95,28 @@ def _send(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Record
 
 
 def _packed(doc: np.ndarray, at: np.ndarray, size: np.ndarray, data: bytes | None) -> bytes:
-    """Runs as one compressed Arrow stream: document, place in it, length, and the bytes of all runs if still open."""
-    batch = pa.record_batch([pa.array(doc), pa.array(at), pa.array(size)], ["doc", "at", "size"])
+    """Runs as one compressed Arrow stream: document, place in it, length, and the bytes of all runs if still open.
+
+    Documents and places are written as differences, which are small and compress well.
+    """
+    batch = pa.record_batch([pa.array(np.diff(doc, prepend=doc.dtype.type(0))), pa.array(np.diff(at, prepend=np.int32(0))), pa.array(size)], ["doc", "at", "size"])
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
         writer.write_batch(batch)
     head = sink.getvalue().to_pybytes()
-    body = b"" if data is None else pa.compress(data, "zstd", asbytes=True)
+    body = b"" if data is None else _codec().compress(data, asbytes=True)
     return len(head).to_bytes(4, "little") + (0 if data is None else len(data)).to_bytes(8, "little") + head + body
 
 
 def _unpacked(packed: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, bytes]:
     head, size = int.from_bytes(packed[:4], "little"), int.from_bytes(packed[4:12], "little")
     runs = pa.ipc.open_stream(packed[12 : 12 + head]).read_all().combine_chunks()
-    data = pa.decompress(packed[12 + head :], size, "zstd", asbytes=True) if size else b""
-    return (*(runs.column(c).to_numpy() for c in ("doc", "at", "size")), data)
+    data = _codec().decompress(packed[12 + head :], size, asbytes=True) if size else b""
+    return np.cumsum(runs.column("doc").to_numpy()), np.cumsum(runs.column("at").to_numpy(), dtype=np.int32), runs.column("size").to_numpy(), data
+
+
+def _codec() -> pa.Codec:
+    return pa.Codec("zstd", compression_level=6)
 
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,8 +144,8 @@ def _repeated_runs(doc: np.ndarray, at: np.ndarray, size: np.ndarray, data: byte
     """Sort all suffixes of the runs to DEPTH bytes; merge those that a smaller document repeats into spans."""
     begins = np.cumsum(size, dtype=np.int64) - size
     counts = size - DEPTH + 1
-    run = np.repeat(np.arange(len(size)), counts)
-    suffix = np.arange(len(run)) + np.repeat(begins - (np.cumsum(counts) - counts), counts)
+    run = np.repeat(np.arange(len(size), dtype=np.int32), counts)
+    suffix = np.arange(len(run), dtype=np.int32) + np.repeat((begins - (np.cumsum(counts) - counts)).astype(np.int32), counts)
     words = _words_at_every_byte(data)
     group = np.zeros(len(suffix), np.uint64)
     for number, offsets in enumerate(PASSES):
