@@ -108,7 +108,7 @@ def recording_catalog(files: DataFrame, samples: DataFrame) -> DataFrame:
     per_path = files.groupBy("file_path").agg(F.max(version_order()).alias("latest"))
     per_name = files.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_name"))
     per_name_path = files.groupBy("file_name", "file_path").agg(F.count(F.lit(1)).alias("n_name_path"))
-    counts = line_counts(samples.join(files.select("recording_id"), "recording_id", "left_semi"), distinct=True)
+    counts = line_counts(samples, distinct=True)
     status = (
         F.when(~F.col("is_recording"), STATUS_NOT_RECORDING)
         .when(F.col("rotations").isNull(), STATUS_BAD_NAME)

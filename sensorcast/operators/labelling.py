@@ -1,9 +1,7 @@
 """Attaching the speed class or rotation count of a recording's file name to its samples.
 
 The catalogue side of every join here has one row per recording, far fewer
-than samples; Spark broadcasts it when its measured size is under
-``spark.sql.autoBroadcastJoinThreshold`` and otherwise sort-merge joins, with
-adaptive execution splitting a recording that holds a large share of samples.
+than samples. ``join_recordings`` spreads long recordings over many tasks.
 """
 
 from __future__ import annotations
@@ -12,47 +10,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorcast.operators.catalog import current_recordings, labelled_recordings
-from sensorcast.operators.samples import SAMPLE_KEY, dedupe_samples, filter_active
+from sensorcast.operators.samples import SAMPLE_KEY, filter_active, join_recordings
 from sensorcast.schema import CHANNELS
 
 
 def label_classes(samples: DataFrame, files: DataFrame) -> DataFrame:
     """Every sample (repeats kept) of a validly named recording file: recording_id, line_no, rotations, label."""
     recs = labelled_recordings(files).select("recording_id", "rotations", "label")
-    return samples.join(recs, "recording_id").select(*SAMPLE_KEY, "rotations", "label")
+    return join_recordings(samples, recs).select(*SAMPLE_KEY, "rotations", "label")
 
 
 def label_regression(samples: DataFrame, files: DataFrame) -> DataFrame:
     """Every sample (repeats kept) of a validly named recording file with ``label`` = rotations as a double."""
     recs = labelled_recordings(files).select("recording_id", F.col("rotations").cast("double").alias("label"))
-    return samples.join(recs, "recording_id").select(*SAMPLE_KEY, "label")
+    return join_recordings(samples, recs).select(*SAMPLE_KEY, "label")
 
 
 def corpus_samples(files: DataFrame, samples: DataFrame, active_only: bool = False) -> DataFrame:
     """Distinct samples of the current, validly named recordings.
 
     Columns: recording_id, file_path, line_no, rotations, label, recorded_at and
-    the 34 channels. Filters reach the scan; samples of other recordings are
-    dropped by a semi-join before the shuffle, copies are removed while the
-    rows hold only fixed-width columns (a hash aggregation), and the
-    recording's path and class are attached afterwards.
+    the 34 channels.
     """
     if active_only:
         samples = filter_active(samples)
     recs = current_recordings(files).select("recording_id", "file_path", "rotations", "label")
-    rows = samples.select(*SAMPLE_KEY, "recorded_at", *CHANNELS).join(
-        recs.select("recording_id"), "recording_id", "left_semi"
-    )
-    return dedupe_samples(rows).join(recs, "recording_id").select(
-        "recording_id", "file_path", "line_no", "rotations", "label", "recorded_at", *CHANNELS
-    )
-
-
-def regression_corpus_samples(files: DataFrame, samples: DataFrame) -> DataFrame:
-    """Distinct samples of the current, validly named recordings with ``label`` = rotations as a double."""
-    return corpus_samples(files, samples).select(
-        "recording_id", "file_path", "line_no", F.col("rotations").cast("double").alias("label"), *CHANNELS
-    )
+    rows = join_recordings(samples.select(*SAMPLE_KEY, "recorded_at", *CHANNELS), recs, distinct=True)
+    return rows.select("recording_id", "file_path", "line_no", "rotations", "label", "recorded_at", *CHANNELS)
 
 
 def regression_samples(files: DataFrame, samples: DataFrame, active_only: bool = True) -> DataFrame:
@@ -60,5 +44,4 @@ def regression_samples(files: DataFrame, samples: DataFrame, active_only: bool =
     if active_only:
         samples = filter_active(samples)
     recs = labelled_recordings(files).select("recording_id", F.col("rotations").cast("double").alias("label"))
-    rows = samples.join(recs.select("recording_id"), "recording_id", "left_semi")
-    return dedupe_samples(rows).join(recs, "recording_id")
+    return join_recordings(samples, recs, distinct=True)

@@ -19,12 +19,31 @@ SAMPLE_KEY = ["recording_id", "line_no"]
 # Line numbers per block when ordering the lines of a recording; bounds the rows one window task sorts.
 LINES_PER_BLOCK = 1 << 16
 
+# Parts into which every recording is dealt when samples meet the catalogue.
+PARTS = 32
+
 
 def dedupe_samples(samples: DataFrame) -> DataFrame:
     """One row per ``(recording_id, line_no)``; values are kept exactly (null, NaN, -0.0)."""
     return samples.dropDuplicates(SAMPLE_KEY)
 
 
+def join_recordings(samples: DataFrame, recordings: DataFrame, distinct: bool = False) -> DataFrame:
+    """Samples with the columns of their recording (one row per ``recording_id``); others are dropped.
+
+    Each recording is dealt into ``PARTS`` parts by line number, and the few
+    catalogue rows are repeated for them, so a recording that holds a large
+    share of all samples is joined and de-duplicated by many tasks. With
+    ``distinct``, copies of a line are removed while rows hold only
+    fixed-width columns, in the same shuffle.
+    """
+    parts = recordings.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    rows = samples.withColumn("part", F.pmod("line_no", F.lit(PARTS)).cast("int"))
+    if distinct:
+        rows = rows.join(parts.select("recording_id", "part"), ["recording_id", "part"], "left_semi").dropDuplicates([*SAMPLE_KEY, "part"])
+    return rows.join(parts, ["recording_id", "part"]).drop("part")
+
+
 def filter_active(samples: DataFrame) -> DataFrame:
     """Rows taken while the device was moving."""
     return samples.where(is_active())

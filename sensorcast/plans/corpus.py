@@ -1,23 +1,25 @@
 """Writing the labelled corpus and keeping it current as files land.
 
-The corpus is stored as Parquet partitioned by ``recording_id`` below the
-shared work folder. Rows are shuffled by recording and line block before the
-write, so a long recording is written by several tasks in bounded files and a
-rerun overwrites the corpus instead of adding to it.
+The corpus is stored as Parquet partitioned by ``recording_id`` in a shared
+folder that belongs to the input folder. Rows are shuffled by recording and
+line block before the write, so a long recording is written by several tasks in
+bounded files. A rerun replaces the partitions of the recordings it writes.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorcast import workspace
 from sensorcast.operators import catalog, labelling
 from sensorcast.operators.catalog import version_order
-from sensorcast.operators.samples import SAMPLE_KEY, dedupe_samples
+from sensorcast.operators.samples import SAMPLE_KEY, join_recordings
 from sensorcast.plans import duckdb_sql as sql
 from sensorcast.schema import CHANNELS
 from sensorcast.sources import tables
+from sensorcast.streaming.runner import BATCH_ID, read_batches, write_batch_partition
 
 # Rows of one recording written by one task; bounds file size for long recordings.
 LINES_PER_FILE = 1 << 20
@@ -27,20 +29,29 @@ REGRESSION_COLUMNS = ("recording_id", "file_path", "line_no", "label", *CHANNELS
 
 
 def write_partitioned_corpus(rows: DataFrame, path: str) -> None:
-    """Writes ``rows`` as Parquet partitioned by ``recording_id``, replacing what was at ``path``."""
+    """Writes ``rows`` as Parquet partitioned by ``recording_id``, replacing the recordings that they hold."""
     (
         rows.repartition("recording_id", F.floor(F.col("line_no") / LINES_PER_FILE))
         .sortWithinPartitions("recording_id", "line_no")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", LINES_PER_FILE)
         .partitionBy("recording_id")
         .parquet(path)
     )
 
 
-def read_corpus(spark: SparkSession, path: str, columns: tuple[str, ...]) -> DataFrame:
-    """Reads a corpus written by ``write_partitioned_corpus`` with its columns in order."""
-    df = spark.read.parquet(path)
+def read_corpus(spark: SparkSession, path: str, rows: DataFrame, recordings: DataFrame) -> DataFrame:
+    """The given recordings from a corpus written by ``write_partitioned_corpus``, with the columns of ``rows``.
+
+    Partitions of recordings that are no longer in force stay on disk and are not read.
+    """
+    columns = rows.columns
+    try:
+        df = spark.read.schema(rows.schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], rows.schema)
+    df = df.join(recordings.select("recording_id"), "recording_id", "left_semi")
     return df.select(*[F.col(c).cast("bigint").alias(c) if c == "recording_id" else F.col(c) for c in columns])
 
 
@@ -54,20 +65,22 @@ def label_corpus(
 ) -> DataFrame:
     """Labels every distinct sample of the current, validly named recordings and writes the corpus.
 
-    Returns the corpus as read back from ``out_dir`` (a fresh run folder when None).
+    Returns the corpus as read back from ``out_dir``.
     """
     files = tables.sensor_files(spark, tables_dir)
     samples = tables.raw_samples(spark, tables_dir)
-    out_dir = out_dir or workspace.run_dir(spark, "labelled_corpus")
+    kind = "regression_corpus" if regression else "labelled_corpus"
+    out_dir = out_dir or workspace.stable_dir(spark, kind, workspace.fingerprint(tables_dir))
     rows = labelling.corpus_samples(files, samples)
     if regression:
         rows = rows.select(*SAMPLE_KEY, "file_path", F.col("rotations").cast("double").alias("label"), *CHANNELS)
         columns = REGRESSION_COLUMNS
     else:
         columns = CLASS_COLUMNS
-    write_partitioned_corpus(rows.select(*columns), f"{out_dir}/corpus")
+    rows = rows.select(*columns)
+    write_partitioned_corpus(rows, f"{out_dir}/corpus")
     write_quarantine(files, f"{out_dir}/quarantine")
-    return read_corpus(spark, f"{out_dir}/corpus", columns)
+    return read_corpus(spark, f"{out_dir}/corpus", rows, catalog.current_recordings(files))
 
 
 def label_corpus_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,19 +142,33 @@ def refreshed_corpus(in_force: DataFrame, files: DataFrame, samples: DataFrame)
     recs = in_force.select("file_path", "recording_id").join(
         catalog.labelled_recordings(files).select("recording_id", "label"), "recording_id"
     )
-    rows = samples.select(*SAMPLE_KEY, *CHANNELS).join(recs.select("recording_id"), "recording_id", "left_semi")
-    return dedupe_samples(rows).join(recs, "recording_id").select(
-        "file_path", "recording_id", "line_no", "label", *CHANNELS
-    )
+    rows = join_recordings(samples.select(*SAMPLE_KEY, *CHANNELS), recs, distinct=True)
+    return rows.select("file_path", "recording_id", "line_no", "label", *CHANNELS)
 
 
-def refresh_labelled_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The corpus after merging every landed version in order: new paths inserted, re-uploads replaced,
-    unchanged re-uploads (same checksum) left alone, bad names quarantined."""
-    files = tables.sensor_files(spark, tables_dir)
-    samples = tables.raw_samples(spark, tables_dir)
-    in_force = versions_in_force(refresh_arrivals(files))
-    return refreshed_corpus(in_force, files, samples)
+def refresh_labelled_corpus(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merges the landed versions into the stored corpus: new paths inserted, re-uploads replaced, unchanged
+    re-uploads (same checksum) left alone, bad names quarantined.
+
+    Only recordings that came into force since the last run are read and
+    written. The versions in force are stored last, as a new run, so a run that
+    fails is simply repeated by the next one.
+    """
+    files, samples = tables.sensor_files(spark, tables_dir), tables.raw_samples(spark, tables_dir)
+    out_dir = out_dir or workspace.stable_dir(spark, "refreshed_corpus", workspace.fingerprint(tables_dir))
+    arrivals = refresh_arrivals(files)
+    runs = read_batches(spark, f"{out_dir}/in_force", versions_in_force(arrivals).schema)
+    last = runs.agg(F.max(BATCH_ID)).first()[0]
+    known = runs.where(F.col(BATCH_ID) == F.lit(last)).drop(BATCH_ID) if last is not None else None
+    merged = versions_in_force(arrivals, known)
+    changed = merged if known is None else merged.join(known.select("recording_id"), "recording_id", "left_anti")
+    if not changed.isEmpty():
+        write_partitioned_corpus(refreshed_corpus(changed, files, samples), f"{out_dir}/corpus")
+        last = 0 if last is None else last + 1
+        write_batch_partition(merged, last, f"{out_dir}/in_force")
+    write_quarantine(files, f"{out_dir}/quarantine")
+    in_force = read_batches(spark, f"{out_dir}/in_force", merged.schema).where(F.col(BATCH_ID) == F.lit(last))
+    return read_corpus(spark, f"{out_dir}/corpus", refreshed_corpus(merged, files, samples), in_force)
 
 
 # Reference SQL (DuckDB) for the jobs above.

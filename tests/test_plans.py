@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from sensorcast.plans import sample_jobs, summary_jobs
+import re
+
+from sensorcast.plans import catalog_jobs, sample_jobs, summary_jobs
 
 
 def plan_text(df, capsys) -> str:
@@ -32,3 +34,17 @@ def test_recording_summary_plan(spark, sf01, capsys):
     assert not [k for k in sort_aggregate_keys(text) if "line_no" in k]
     assert "IsNotNull(gyro_x), Not(EqualTo(gyro_x,0.0))" in text
     assert "quaternion_x" in text and "size_bytes" not in text
+
+
+def test_no_task_holds_a_whole_recording(spark, sf01, capsys):
+    """Without broadcasts, samples are shuffled by recording and part; by recording alone only after aggregation."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for job in (summary_jobs.summarize_recordings, summary_jobs.label_counts, sample_jobs.recording_label, catalog_jobs.build_recording_catalog):
+            text = plan_text(job(spark, sf01), capsys)
+            details = re.split(r"\n\n(?=\(\d+\) )", text)
+            for node in details:
+                if "hashpartitioning(recording_id" in node and "line_no" in node.split("Arguments")[0]:
+                    assert "part" in node or "line_no" in node.split("Arguments")[1], node
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

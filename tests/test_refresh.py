@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
+import tempfile
 
+from sensorcast.plans import corpus
 from sensorcast.plans.corpus import versions_in_force
 
 T0 = dt.datetime(2026, 3, 2)
@@ -46,3 +49,24 @@ def test_merge_matches_sequential_rule_and_runs(spark):
 
     again = versions_in_force(frame(spark, ordered), state)
     assert {r.file_path: r.recording_id for r in again.collect()} == expected
+
+
+def test_refresh_rewrites_only_changed_recordings(spark, sf001):
+    folder, out = tempfile.mkdtemp(prefix="refresh-"), tempfile.mkdtemp(prefix="corpus-")
+    files = spark.read.parquet(f"{sf001}/sensor_files.parquet").orderBy("landed_at", "recording_id").toPandas()
+    spark.read.parquet(f"{sf001}/raw_samples.parquet").write.parquet(f"{folder}/raw_samples.parquet")
+    written = {}
+    for n in (len(files) // 2, len(files), len(files)):
+        spark.createDataFrame(files[:n]).write.mode("overwrite").parquet(f"{folder}/sensor_files.parquet")
+        found = corpus.refresh_labelled_corpus(spark, folder, out_dir=out)
+        now = {d: sorted(os.listdir(f"{out}/corpus/{d}")) for d in os.listdir(f"{out}/corpus") if "=" in d}
+        assert all(now[d] == parts for d, parts in written.items())
+        written = now
+    once = corpus.refresh_labelled_corpus(spark, sf001)
+    assert found.count() > 0 and found.exceptAll(once).isEmpty() and once.exceptAll(found).isEmpty()
+    assert spark.read.parquet(f"{out}/in_force").select("batch_id").distinct().count() == 2
+
+
+def test_labelling_again_replaces_the_corpus(spark, sf001):
+    n = [corpus.label_corpus_classes(spark, sf001).count() for _ in range(2)]
+    assert n[0] == n[1] > 0
