@@ -1,4 +1,4 @@
-"""Approximate statistics that stay cheap at any scale: mergeable quantile and cardinality sketches."""
+"""Approximate statistics that stay cheap at any scale: mergeable quantile sketches."""
 
 from __future__ import annotations
 
@@ -8,13 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorcast.functions.predicates import is_missing
-from sensorcast.functions.timebuckets import utc_day
 from sensorcast.schema import SAMPLE_FEATURES
 
 # Quantile sketch accuracy: rank error at most n / accuracy (0.1% of n).
 PERCENTILE_ACCURACY = 1000
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
 
 
 def approx_percentiles(
@@ -47,12 +44,3 @@ def approx_percentiles(
         ]
     )
     return wide.select("label", F.inline(rows)).where(F.col("n") > 0)
-
-
-def approx_distinct_lines(lines: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per sender and UTC day: exact line count and an estimate of the distinct line texts (never above it)."""
-    return (
-        lines.groupBy("sender", utc_day(F.col("received_at")).alias("day"))
-        .agg(F.count(F.lit(1)).alias("n_lines"), F.approx_count_distinct("value", rsd).alias("approx"))
-        .select("sender", "day", "n_lines", F.least("approx", "n_lines").alias("n_distinct"))
-    )

@@ -29,9 +29,6 @@ class SavedModel:
     schema: T.StructType
     report: dict
 
-    def class_name(self, index: float) -> str:
-        return self.labels[int(index)]
-
 
 def save_model(spark: SparkSession, saved: SavedModel, path: str) -> None:
     """Writes the model and its metadata below ``path``, overwriting an earlier model there."""

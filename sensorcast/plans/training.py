@@ -13,19 +13,17 @@ fits and released afterwards.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import PCA, IndexToString, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sensorcast.functions.hashing import md5_prefix_hash
 from sensorcast.functions.predicates import is_complete
 from sensorcast.functions.stats import flatten_summary
 from sensorcast.operators import summaries
@@ -66,11 +64,6 @@ def chain(preset: Preset, max_depth: int | None = None) -> Pipeline:
     )
 
 
-def accuracy_evaluator() -> MulticlassClassificationEvaluator:
-    """Share of rows predicted right (plain accuracy, not a class-weighted precision)."""
-    return MulticlassClassificationEvaluator(labelCol=LABEL_INDEX, predictionCol="prediction", metricName="accuracy")
-
-
 @dataclass
 class TrainingSet:
     """Complete labelled rows with their split, plus how many incomplete rows were dropped."""
@@ -112,48 +105,37 @@ def training_set(spark: SparkSession, tables_dir: str, preset: Preset, split_by_
     return sample_training_set(spark, tables_dir, preset, split_by_recording)
 
 
-def ensure_nonempty_folds(train: DataFrame, num_folds: int, key: str) -> tuple[DataFrame, int]:
-    """The training rows with folds that all hold rows, and the number of folds.
+def cross_validate(train: DataFrame, preset: Preset) -> dict[int, float | None]:
+    """Mean held-out accuracy of each tree depth over the keyed ``fold`` column.
 
-    Keyed folds are exact and need no global ordering, so they are kept
-    whenever every fold has rows. Only a training set too small to fill every
-    fold (a handful of recordings) is dealt round-robin in hash order, over
-    ``min(num_folds, rows // 2)`` folds; that global window never sees a large table.
+    The projection is fitted once per fold and shared by all depths. A fold
+    counts if it has rows and leaves at least two to fit on; without such a
+    fold every depth's accuracy is None.
     """
-    per_fold = train.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()
-    n_rows = sum(int(r["n"]) for r in per_fold)
-    if len(per_fold) == num_folds and all(n_rows - int(r["n"]) >= 2 for r in per_fold):
-        return train, num_folds
-    # Every fold's training part needs two rows for the projection.
-    folds = min(num_folds, n_rows // 2)
-    w = Window.orderBy(md5_prefix_hash(F.concat(F.lit("fold:"), F.col(key).cast("string"))), key)
-    dealt = train.withColumn("fold", F.pmod(F.row_number().over(w) - 1, F.lit(folds)).cast("int"))
-    return dealt, folds
-
-
-def cross_validate(
-    train: DataFrame, preset: Preset, num_folds: int | None = None, parallelism: int | None = None
-) -> CrossValidatorModel:
-    """Grid search over ``maxDepth`` with the keyed ``fold`` column, then a refit of the best on all rows."""
-    pipeline = chain(preset)
-    tree = pipeline.getStages()[-1]
-    grid = ParamGridBuilder().addGrid(tree.maxDepth, list(preset.depth_grid)).build()
-    cv = CrossValidator(
-        estimator=pipeline,
-        estimatorParamMaps=grid,
-        evaluator=accuracy_evaluator(),
-        numFolds=num_folds or preset.num_folds,
-        foldCol="fold",
-        seed=preset.seed,
-        parallelism=parallelism or preset.cv_parallelism,
-    )
-    return cv.fit(train)
+    sizes = {r["fold"]: r["n"] for r in train.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
+    usable = [fold for fold, n in sorted(sizes.items()) if sum(sizes.values()) - n >= 2]
+
+    def accuracies(fold: int) -> list[float]:
+        fitted_on, held_out = train.where(F.col("fold") != fold), train.where(F.col("fold") == fold)
+        *before, _ = chain(preset).getStages()
+        projection = Pipeline(stages=before).fit(fitted_on)
+        columns = [PCA_FEATURES, LABEL_INDEX]
+        projected = projection.transform(fitted_on).select(*columns)
+        scored = projection.transform(held_out).select(*columns)
+        out = []
+        for depth in preset.depth_grid:
+            n, correct = accuracy(chain(preset, depth).getStages()[-1].fit(projected).transform(scored))
+            out.append(correct / n)
+        return out
+
+    with ThreadPool(preset.cv_parallelism) as pool:
+        by_fold = pool.map(inheritable_thread_target(train.sparkSession)(accuracies), usable)
+    return {d: sum(f[i] for f in by_fold) / len(by_fold) if by_fold else None for i, d in enumerate(preset.depth_grid)}
 
 
-def best_depth(avg_metrics: list[float], grid: tuple[int, ...]) -> int:
-    """Depth with the highest mean accuracy; ties to the smaller depth."""
-    best = max(range(len(grid)), key=lambda i: (avg_metrics[i], -grid[i]))
-    return grid[best]
+def best_depth(accuracies: dict[int, float | None]) -> int:
+    """Depth with the highest mean accuracy; ties, and depths that could not be compared, to the smallest."""
+    return min(accuracies, key=lambda depth: (-(accuracies[depth] or 0.0), depth))
 
 
 def accuracy(scored: DataFrame) -> tuple[int, int]:
@@ -177,21 +159,14 @@ def train(
     avg_metrics per depth and the label counts of the training input.
     """
     ts = training_set(spark, tables_dir, preset, split_by_recording)
-    cols = ["recording_id", LABEL, *preset.features, "fold", "trains"]
-    if preset.name != AGGREGATED.name:
-        cols.append(F.concat_ws(":", "recording_id", "line_no").alias("fold_key"))
-    data = ts.rows.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+    data = ts.rows.select("recording_id", LABEL, *preset.features, "fold", "trains").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train_rows = data.where("trains")
         indexer = label_indexer(train_rows)
-        key = "recording_id" if preset.name == AGGREGATED.name else "fold_key"
-        indexed_train, folds = ensure_nonempty_folds(indexer.transform(train_rows), preset.num_folds, key)
-        if folds >= 2:
-            cv_model = cross_validate(indexed_train, preset, folds)
-            best, avg_metrics = cv_model.bestModel, [float(m) for m in cv_model.avgMetrics]
-        else:
-            # Too few complete rows to hold any out: fit the first depth of the grid on all of them.
-            best, avg_metrics = chain(preset, preset.depth_grid[0]).fit(indexed_train), []
+        indexed_train = indexer.transform(train_rows)
+        accuracies = cross_validate(indexed_train, preset)
+        depth = best_depth(accuracies)
+        best = chain(preset, depth).fit(indexed_train)
         test_rows = indexer.transform(data.where(~F.col("trains")))
         n_test, n_correct = accuracy(best.transform(test_rows))
         label_counts = {r[LABEL]: int(r["n"]) for r in train_rows.groupBy(LABEL).agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -204,10 +179,9 @@ def train(
         "n_test": n_test,
         "n_dropped": ts.n_dropped,
         "n_test_recordings": n_test_recordings,
-        "best_depth": best_depth(avg_metrics, preset.depth_grid) if avg_metrics else preset.depth_grid[0],
+        "best_depth": depth,
         "accuracy": (n_correct / n_test) if n_test else None,
-        "avg_metrics": {str(d): float(m) for d, m in zip(preset.depth_grid, avg_metrics)},
-        "num_folds": folds,
+        "avg_metrics": {str(d): a for d, a in accuracies.items()},
         "label_counts": label_counts,
     }
     schema = T.StructType([T.StructField(c, T.DoubleType(), True) for c in preset.features])
@@ -270,10 +244,10 @@ def train_on_recording_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cross_validate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean 10-fold accuracy per tree depth of the per-sample chain and which depth is best.
 
-    The tuned model (the best depth refitted on all training rows) is the one
-    the per-sample training saves; it is reused when already saved.
+    The best depth is refitted on all training rows and saved as the tuned
+    per-sample model.
     """
-    saved = ensure_model(spark, tables_dir, UNAGGREGATED.name)
+    saved = train(spark, tables_dir, UNAGGREGATED)
     grid = UNAGGREGATED.depth_grid
     metrics = [saved.report["avg_metrics"].get(str(d)) for d in grid]
     best = saved.report["best_depth"]

@@ -1,9 +1,9 @@
 """Where jobs keep what they write: models, corpora, stream checkpoints and result tables.
 
 Everything lives below the cluster's shared checkpoint folder, read from the
-session (``spark.checkpoint.dir`` or the context's checkpoint directory). Only
-when the session names none, as in local runs and tests, a fresh local folder
-is created and registered as the checkpoint directory.
+session (``spark.checkpoint.dir`` or the context's checkpoint directory). A
+local session that names none gets a fresh local folder; on a cluster, where
+executors would write to disks of their own, the setting is required.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ PACKAGE_DIR = "sensorcast"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by the session, registering a local one only if none is set."""
+    """The shared folder named by the session, registering a local one only for a local session without any."""
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir") or spark.conf.get(
         "spark.checkpoint.dir", None
     )
@@ -27,6 +27,8 @@ def shared_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="sensorcast-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,6 +32,32 @@ def test_report_laws(per_sample):
     assert sorted(per_sample.labels) == ["fast", "medium", "slow"]
 
 
+def test_depth_choice():
+    assert training.best_depth({10: 0.5, 20: 0.7, 30: 0.7}) == 20
+    assert training.best_depth({5: None, 10: None}) == 5
+
+
+def test_cross_validation_fits_and_saves(spark, sf01, per_sample):
+    models.save_model(spark, replace(per_sample, report={"avg_metrics": {}}), models.registry_path(spark, sf01, UNAGGREGATED.name))
+    rows = training.cross_validate_job(spark, sf01).orderBy("max_depth").collect()
+    assert [r.max_depth for r in rows] == list(UNAGGREGATED.depth_grid)
+    assert all(0.5 < r.avg_accuracy <= 1 for r in rows) and sum(r.is_best for r in rows) == 1
+    saved = models.load_model(spark, models.registry_path(spark, sf01, UNAGGREGATED.name), UNAGGREGATED.name)
+    assert saved.report["avg_metrics"] == {str(r.max_depth): r.avg_accuracy for r in rows}
+
+
+def test_few_recordings_take_the_same_path(spark, sf01):
+    report = training.train_per_recording(spark, sf01).first()
+    assert report.best_depth in preset("aggregated").depth_grid and report.n_train >= 2
+
+
+def test_tree_and_chain(spark, sf01):
+    tree = training.fit_tree(spark, sf01, max_depth=4).first()
+    assert tree.depth <= 4 and tree.n_nodes <= 31 and tree.train_accuracy > 0.5
+    predicted = training.fit_classifier_chain(spark, sf01)
+    assert predicted.selectExpr("avg(int(label = predicted_label))").first()[0] > 0.6
+
+
 def test_reload_gives_same_predictions_and_checks_preset(spark, sf01, per_sample):
     out = scoring.save_and_reload_model(spark, sf01)
     assert out.where(F.col("prediction_saved") != F.col("prediction_loaded")).count() == 0
