@@ -2,12 +2,14 @@
 
 Two documents are linked if the Jaccard similarity of their sets of five-word shingles is at least the threshold.
 
-1. Each document gets its set size, a digest of the set and a signature of 128 minima. Equal sets form one class and
-   only one document of a class goes on.
-2. Signatures are cut into 32 bands of 4. A pair at similarity 0.75 misses all bands with probability 5e-6.
+1. Each document gets its set size, a digest of the set and a signature of one byte of each of 520 minima. Equal sets
+   form one class and only one document of a class goes on.
+2. The first half of a signature is cut into 52 bands of 5. A pair at similarity 0.75 misses all bands with
+   probability 1e-6.
 3. Within a band value, documents are compared with one pivot, not with each other. As pivots differ between bands,
-   this joins most of a group with few pairs. Only what the pivots left apart is then compared across.
-4. Signatures of a pair are compared 16 values at a time. The pair goes as soon as the posterior probability that it
+   this joins most of a group with few pairs. Only what the pivots left apart is then compared across, in blocks of
+   bounded size.
+4. Signatures of a pair are compared 20 values at a time. The pair goes as soon as the posterior probability that it
    reaches the threshold falls below `MISS`; survivors are checked on their whole shingle sets.
 """
 
@@ -22,16 +24,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorcast.llm.blocks import facing_blocks
 from sensorcast.llm.components import connected_components
 from sensorcast.llm.storage import stored, table
 from sensorcast.llm.words import NOT_SPACE, Words, mix, pieces, window_hashes
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
-BANDS, BAND_ROWS = 32, 4
-HASHES = BANDS * BAND_ROWS
-BATCH = 16
-MISS = 1e-6
+BANDS, BAND_ROWS = 52, 5
+#: Minima in a signature: those of the bands, and as many again to tell apart pairs just below the threshold.
+HASHES = 2 * BANDS * BAND_ROWS
+BATCH = 20
+MISS = 1e-5
+#: Documents of one band value that are compared with as many others at once.
+BLOCK = 256
 
 _random = np.random.default_rng(7)
 _XOR = _random.integers(0, 1 << 32, (HASHES, 1), dtype=np.uint32)
@@ -51,12 +57,12 @@ def shingle_sets(texts: list[bytes]) -> Iterator[np.ndarray]:
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
-    """Minimum of each hash function over the set."""
+    """One byte of the minimum of each hash function over the set; different minima share it once in 256 times."""
     short = (shingles >> np.uint64(32)).astype(np.uint32)
     out = np.full(HASHES, 0xFFFFFFFF, np.uint32)
     for i in range(0, len(short), 8192):
         np.minimum(out, ((short[None, i : i + 8192] ^ _XOR) * _MULTIPLY).min(axis=1), out=out)
-    return out
+    return (out * np.uint32(0x9E3779B1) >> np.uint32(24)).astype(np.uint8)
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,34 +79,63 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def fewest_matches(threshold: float, miss: float) -> np.ndarray:
-    """Matches that a pair needs after 16, 32, ... compared minima to stay above `miss` in posterior probability.
+def fewest_matches(n: int, threshold: float) -> int:
+    """Matches among n comparisons that keep the posterior chance of reaching the threshold at `MISS` or more.
 
     With a uniform prior, m matches of n give a Beta(m + 1, n - m + 1) posterior, whose upper tail at the threshold
     is the chance of at most m successes in n + 1 trials.
     """
-    out = []
-    for n in range(BATCH, HASHES + 1, BATCH):
-        tail, m = 0.0, -1
-        while tail < miss:
-            m += 1
-            tail += comb(n + 1, m) * threshold**m * (1 - threshold) ** (n + 1 - m)
-        out.append(m)
-    return np.array(out)
+    tail, m = 0.0, -1
+    while tail < MISS:
+        m += 1
+        tail += comb(n + 1, m) * threshold**m * (1 - threshold) ** (n + 1 - m)
+    return m
+
+
+def similar_rows(left: np.ndarray, right: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which pairs of signatures left[a], right[b] may belong to similar sets, and their number of matches."""
+    rows, matches = np.arange(len(a)), np.zeros(len(a), np.int64)
+    for begin, least in zip(range(0, HASHES, BATCH), _NEEDED, strict=True):
+        part = slice(begin, begin + BATCH)
+        matches[rows] += (left[a[rows], part] == right[b[rows], part]).sum(axis=1)
+        rows = rows[matches[rows] >= least]
+    return rows, matches[rows]
+
+
+_NEEDED = [fewest_matches(n, SIMILAR_PERCENT / 100) for n in range(BATCH, HASHES + 1, BATCH)]
+
+
+def _signatures(column: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(column), np.uint8).reshape(-1, HASHES)
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose signatures may belong to similar sets, with the number of matches."""
-    needed = fewest_matches(SIMILAR_PERCENT / 100, MISS)
     for batch in batches:
-        rows = np.arange(batch.num_rows)
-        left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(-1, HASHES) for c in ("sig_a", "sig_b"))
-        matches = np.zeros(len(rows), np.int64)
-        for i, least in enumerate(needed):
-            part = slice(i * BATCH, (i + 1) * BATCH)
-            matches[rows] += (left[rows, part] == right[rows, part]).sum(axis=1)
-            rows = rows[matches[rows] >= least]
-        yield pa.record_batch([batch.column("a").take(pa.array(rows)), batch.column("b").take(pa.array(rows)), pa.array(matches[rows])], ["a", "b", "matches"])
+        each = np.arange(batch.num_rows)
+        rows, matches = similar_rows(_signatures(batch.column("sig_a").to_pylist()), _signatures(batch.column("sig_b").to_pylist()), each, each)
+        yield pa.record_batch([batch.column("a").take(pa.array(rows)), batch.column("b").take(pa.array(rows)), pa.array(matches)], ["a", "b", "matches"])
+
+
+def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Similar pairs between two blocks of a band value, of documents that are in different components."""
+    for batch in batches:
+        for left, right, same in zip(batch.column("left"), batch.column("right"), batch.column("same").to_pylist(), strict=True):
+            left = left.values
+            right = left if same else right.values
+            (x, nx, cx), (y, ny, cy) = ([side.field(f).to_numpy() for f in ("rep", "n_shingles", "component")] for side in (left, right))
+            apart = (cx[:, None] != cy) & (100 * np.minimum(nx[:, None], ny) >= SIMILAR_PERCENT * np.maximum(nx[:, None], ny))
+            if same:
+                apart &= x[:, None] < y
+            a, b = np.nonzero(apart)
+            if len(a):
+                one, two = (_signatures(side.field("signature").to_pylist()) for side in (left, right))
+                rows, _ = similar_rows(one, two, a, b)
+                # A pair that shares several bands is reported by the first.
+                equal = (one[a[rows], : BANDS * BAND_ROWS] == two[b[rows], : BANDS * BAND_ROWS]).reshape(-1, BANDS, BAND_ROWS).all(axis=2)
+                rows = rows[equal.argmax(axis=1) == left.field("band")[0].as_py()] if len(rows) else rows
+                x, y = x[a[rows]], y[b[rows]]
+                yield pa.record_batch([pa.array(np.maximum(x, y)), pa.array(np.minimum(x, y))], ["a", "b"])
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,7 +143,8 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         a, b = batch.column("a"), batch.column("b")
         linked, known = [], {}
-        for row, (x, y) in enumerate(zip(batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist(), strict=True)):
+        for row, (x, y) in enumerate(zip(batch.column("text_a"), batch.column("text_b"), strict=True)):
+            x, y = x.as_py(), y.as_py()
             if y not in known:
                 known = {y: next(shingle_sets([y.encode()]))}
             one, two = next(shingle_sets([x.encode()])), known[y]
@@ -135,8 +171,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     copies = with_words.join(classes.select("digest", "n_shingles", "rep"), ["digest", "n_shingles"]).select(F.col("doc_id").alias("a"), F.col("rep").alias("b")).where("a <> b")
 
     # One row per document and band, for bands that at least two classes share.
-    bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(i, F.substring("signature", i * 4 * BAND_ROWS + 1, F.lit(4 * BAND_ROWS))))
-    bucketed = classes.select("rep", "n_shingles", F.explode(bands).alias("bucket"))
+    bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(i, F.substring("signature", i * BAND_ROWS + 1, F.lit(BAND_ROWS))))
+    bucketed = classes.select("rep", "n_shingles", F.posexplode(bands).alias("band", "bucket"))
     pivots = bucketed.groupBy("bucket").agg(F.min_by(F.struct("rep", "n_shingles"), F.xxhash64("rep", "bucket")).alias("pivot"), F.count("*").alias("n")).where("n > 1").drop("n")
     members = stored(bucketed.join(pivots, "bucket"), "near_duplicates")
 
@@ -156,21 +192,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     apart = _apart(likely.join(best, ["a", "b"], "left_anti"), component)
     links.append(stored(_confirmed(apart, texts), "near_duplicates"))
 
-    # What pivots left apart within a band value: all members outside its largest component meet the others.
+    # What pivots left apart within a band value is compared block by block.
     component = connected_components(reduce(DataFrame.unionByName, links))
-    placed = members.join(component.withColumnRenamed("node", "rep"), "rep", "left").select("bucket", "rep", "n_shingles", F.coalesce("component", "rep").alias("component"))
-    mixed = placed.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    placed = stored(placed.join(mixed.select("bucket", "main"), "bucket"), "near_duplicates")
-    minor = placed.where("component <> main").selectExpr("bucket", "rep AS x", "n_shingles AS nx", "component AS cx")
-    across = (
-        minor.join(placed.selectExpr("bucket", "rep AS y", "n_shingles AS ny", "component AS cy", "main"), "bucket")
-        .where("cx <> cy AND (cy = main OR x < y)")
-        .where(sizes_allow)
-        .select(*pair)
-        .distinct()
-        .join(stars, ["a", "b"], "left_anti")
-    )
-    links.append(stored(_confirmed(_likely_pairs(across, classes), texts), "near_duplicates"))
+    placed = members.join(component.withColumnRenamed("node", "rep"), "rep", "left").select("bucket", "rep", "n_shingles", "band", F.coalesce("component", "rep").alias("component"))
+    mixed = placed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("component").alias("c"), F.max("component").alias("d")).where("c <> d")
+    apart = placed.join(mixed.select("bucket", "n"), "bucket").join(classes.select("rep", "signature"), "rep")
+    facing = facing_blocks(apart, "bucket", "rep", ["rep", "n_shingles", "band", "component", "signature"], BLOCK)
+    across = facing.select("left", "right", "same").mapInArrow(_compare_blocks, "a bigint, b bigint").distinct().join(stars, ["a", "b"], "left_anti")
+    links.append(stored(_confirmed(across, texts), "near_duplicates"))
 
     component = connected_components(reduce(DataFrame.unionByName, [copies, *links]))
     return (

@@ -31,6 +31,8 @@ from sensorcast.llm.words import mix, pieces, prefix_hashes, range_hashes
 DEPTH = 50
 GRAM = 8
 BUCKET_BYTES = 3 << 20
+#: Texts whose runs are packed together; larger packs compress better.
+SENT_BYTES = 4 << 20
 
 #: Where each sorting pass reads eight bytes of a suffix; together they cover its first 50 bytes.
 PASSES = ((0, 8), (16, 24), (32, 40, 42))
@@ -58,7 +60,7 @@ def _send(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Record
     """Cut texts into runs of suffixes with one first digit, packed by bucket; repeats within a piece are settled."""
     for batch in batches:
         ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-        for first, texts in pieces(batch.column("text")):
+        for first, texts in pieces(batch.column("text"), SENT_BYTES):
             data = b"".join(texts)
             if len(data) < DEPTH:
                 continue

@@ -6,8 +6,12 @@ executor costs nothing that was finished.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
+import sensorcast
 from sensorcast import workspace
 
 
@@ -27,5 +31,18 @@ def drop_stored(df: DataFrame) -> None:
         path.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def share_import_path(spark: SparkSession) -> None:
+    """Let Python workers find this package where the calling process found it.
+
+    This serves local sessions started from any folder. Clusters get the package with --py-files or an installation.
+    """
+    root, settings = str(Path(sensorcast.__file__).parents[1]), spark.sparkContext.environment
+    known = [p for p in settings.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in known:
+        settings["PYTHONPATH"] = os.pathsep.join([*known, root])
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One of the Parquet tables in a folder."""
+    share_import_path(spark)
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")

@@ -1,7 +1,7 @@
 """Words and word hashes of whole batches of texts, computed with numpy on UTF-8 bytes.
 
 The texts of a batch are laid end to end and all words are found and hashed at once, so the cost per word does not
-depend on Python. Texts are handled in pieces of a few MB to keep the arrays small; a longer text is a piece of its own.
+depend on Python. Texts are handled in pieces of 2 MB to keep the arrays small; a longer text is a piece of its own.
 """
 
 from __future__ import annotations
@@ -11,8 +11,9 @@ from copy import copy
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 2 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
@@ -70,16 +71,14 @@ def range_hashes(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
 
 def pieces(column: pa.Array | pa.ChunkedArray, max_bytes: int = PIECE_BYTES) -> Iterator[tuple[int, list[bytes]]]:
     """Cut a text column into lists of UTF-8 texts of max_bytes together, each with its first row; null is empty."""
-    texts, size, first = [], 0, 0
-    for row, text in enumerate(column.cast(pa.binary()).to_pylist()):
-        text = text or b""
-        if texts and size + len(text) > max_bytes:
-            yield first, texts
-            texts, size, first = [], 0, row
-        texts.append(text)
-        size += len(text)
-    if texts:
-        yield first, texts
+    column = column.cast(pa.binary())
+    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    first = 0
+    while first < len(column):
+        full = (ends[first - 1] if first else 0) + max_bytes
+        last = max(first + 1, int(np.searchsorted(ends, full, "right")))
+        yield first, [text or b"" for text in column.slice(first, last - first).to_pylist()]
+        first = last
 
 
 class Words:
