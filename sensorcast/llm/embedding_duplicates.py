@@ -5,9 +5,10 @@ is the pair of a codeword for the first and one for the second half of the rotat
 halves add up, so the few filters that a vector passes are listed without trying the millions of others. Similar
 vectors share a filter almost surely, unrelated ones hardly ever.
 
-Vectors that meet in a filter are compared in blocks of bounded size. A block gives each of its vectors the number of
-its links and one member of its local component, not the pairs, so the output stays in proportion to the vectors. A
-pair that meets in several filters is counted in the smallest of them.
+Vectors that meet in a filter are first compared by 128 signs of random projections. Those that may be similar form
+clusters, and within a cluster all vectors are compared exactly, in blocks of bounded size. A block gives each of its
+vectors the number of its links and the smallest vector that it reaches, not the pairs, so the output stays in
+proportion to the vectors.
 """
 
 from __future__ import annotations
@@ -29,6 +30,10 @@ CODES, CODEWORDS, CAP = 12, 1024, 0.5
 #: Shorter vectors are filled up with zeros, which changes no inner product.
 LEAST_DIMENSIONS = 64
 BLOCK = 512
+#: Signs that may differ. At the similarity asked for 18 of the 128 do on average; more than 42 once in 10 million pairs.
+SIGNS, UNLIKE = 128, 42
+#: Pairs compared at once within a task.
+PAIRS = 1 << 20
 
 
 def _directions(dimensions: int, code: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -64,6 +69,12 @@ def passed_filters(vectors: np.ndarray) -> list[np.ndarray]:
     return [np.concatenate(f) for f in found]
 
 
+def signs(vectors: np.ndarray) -> np.ndarray:
+    """Signs of random projections of each vector, as two numbers."""
+    projections = np.random.default_rng([vectors.shape[1], CODES]).normal(size=(vectors.shape[1], SIGNS))
+    return np.packbits(vectors @ projections > 0, axis=1).view(np.int64)
+
+
 def _normalised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Unit vectors in double precision, with their filters; vectors without a direction are left out."""
     for batch in batches:
@@ -79,63 +90,58 @@ def _normalised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 # Vectors of different lengths never meet.
                 filters = [f + length * CODES * CODEWORDS**2 for f in passed_filters(np.array(vectors))]
                 yield pa.record_batch(
-                    [*(batch.column(c).take(pa.array(rows)) for c in ("id", "copies")), pa.array([v.tobytes() for v in vectors]), pa.array(filters, pa.list_(pa.int64()))],
-                    ["id", "copies", "unit", "filters"],
+                    [*(batch.column(c).take(pa.array(rows)) for c in ("id", "copies")), pa.array([v.tobytes() for v in vectors]), pa.array(signs(np.array(vectors)).tolist(), pa.list_(pa.int64())), pa.array(filters, pa.list_(pa.int64()))],
+                    ["id", "copies", "unit", "signs", "filters"],
                 )
 
 
-class _Side:
-    """One side of a batch of facing blocks, with the members of all blocks in a row."""
+def _members(column: pa.ListArray) -> tuple[pa.StructArray, np.ndarray]:
+    """The members of all blocks of a batch in a row, and where those of each block begin and the last ones end."""
+    return column.flatten(), np.append(0, np.cumsum(column.value_lengths().to_numpy()))
 
-    def __init__(self, column: pa.ListArray):
-        members = column.flatten()
-        self.borders = np.append(0, np.cumsum(column.value_lengths().to_numpy()))
-        self.ids, self.copies = members.field("id").to_numpy(), members.field("copies").to_numpy()
-        self.units = members.field("unit").to_pylist()
-        self.filters = members.field("filters")
 
-    def vectors(self, block: slice) -> np.ndarray:
-        return np.frombuffer(b"".join(self.units[block]), np.float64).reshape(block.stop - block.start, -1)
+def _similar_signs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tie vectors that meet in a filter and may be similar to the smallest one that they reach within the blocks."""
+    for batch in batches:
+        (left, begins), (right, others) = _members(batch.column("left")), _members(batch.column("right"))
+        same = np.array(batch.column("same").to_pylist(), bool)
+        # Members of the right blocks follow those of the left ones.
+        begin_x, n_x = begins[:-1], np.diff(begins)
+        begin_y, n_y = np.where(same, begin_x, len(left) + others[:-1]), np.where(same, n_x, np.diff(others))
+        ids = np.concatenate([left.field("id").to_numpy(), right.field("id").to_numpy()])
+        bits = np.concatenate([m.field("signs").flatten().to_numpy() for m in (left, right)]).view(np.uint64).reshape(-1, 2)
+        root, n_pairs = ids.copy(), n_x * n_y
+        for rows in np.split(np.arange(len(same)), np.flatnonzero(np.diff(np.cumsum(n_pairs) // PAIRS)) + 1):
+            n = n_pairs[rows]
+            row = np.repeat(rows, n)
+            pair = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+            x, y = begin_x[row] + pair // n_y[row], begin_y[row] + pair % n_y[row]
+            alike = np.flatnonzero(np.bitwise_count(bits[x] ^ bits[y]).sum(axis=1) <= UNLIKE)
+            x, y, last = x[alike], y[alike], None
+            while last is None or (last != root).any():
+                last = root.copy()
+                np.minimum.at(root, x, root[y])
+                np.minimum.at(root, y, root[x])
+        ties = np.unique(np.stack([ids, root], axis=1)[ids != root], axis=0)
+        yield pa.record_batch([pa.array(ties[:, 0]), pa.array(ties[:, 1])], ["a", "b"])
 
 
 def _link_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Exact links between the facing blocks of a cluster."""
     for batch in batches:
-        one, two = _Side(batch.column("left")), _Side(batch.column("right"))
-        out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        for row, (filter_, same) in enumerate(zip(batch.column("filter").to_pylist(), batch.column("same").to_pylist(), strict=True)):
-            left, right = one, one if same else two
-            a, b = (slice(side.borders[row], side.borders[row + 1]) for side in (left, right))
-            links = left.vectors(a) @ right.vectors(b).T >= SIMILAR
+        for left, right, same in zip(batch.column("left"), batch.column("right"), batch.column("same").to_pylist(), strict=True):
+            left = left.values
+            right = left if same else right.values
+            (ids_x, copies_x, x), (ids_y, copies_y, y) = ((m.field("id").to_numpy(), m.field("copies").to_numpy(), m.field("unit").to_pylist()) for m in (left, right))
+            if not len(x) or not len(y):
+                continue
+            links = np.frombuffer(b"".join(x), np.float64).reshape(len(x), -1) @ np.frombuffer(b"".join(y), np.float64).reshape(len(y), -1).T >= SIMILAR
             if same:
                 np.fill_diagonal(links, False)
-            x, y = np.flatnonzero(links.any(axis=1)), np.flatnonzero(links.any(axis=0))
-            if not len(x):
-                continue
-            links = links[np.ix_(x, y)]
-            ids_x, ids_y = left.ids[a][x], right.ids[b][y]
-            counted = links & ~_met_before(left.filters, a.start + x, right.filters, b.start + y, filter_)
             root_x, root_y = _roots(links, ids_x, ids_y)
-            out.append((ids_x, counted @ right.copies[b][y], root_x))
+            yield pa.record_batch([pa.array(ids_x), pa.array(links @ copies_y), pa.array(root_x)], ["id", "n_links", "root"])
             if not same:
-                out.append((ids_y, left.copies[a][x] @ counted, root_y))
-        ids, n, roots = (np.concatenate(c) for c in zip(*out, strict=True)) if out else [np.zeros(0, np.int64)] * 3
-        yield pa.record_batch([pa.array(ids), pa.array(n), pa.array(roots)], ["id", "n_links", "root"])
-
-
-def _met_before(left: pa.ListArray, x: np.ndarray, right: pa.ListArray, y: np.ndarray, filter_: int) -> np.ndarray:
-    """Which pairs also share a filter with a smaller number."""
-    sides = []
-    for filters, rows in ((left, x), (right, y)):
-        lists = [f[f < filter_] for f in (filters[int(r)].values.to_numpy() for r in rows)]
-        sides.append((np.repeat(np.arange(len(lists)), [len(f) for f in lists]), np.concatenate(lists)))
-    shared = np.intersect1d(sides[0][1], sides[1][1])
-    tables = []
-    for (row, numbers), n in zip(sides, (len(x), len(y)), strict=True):
-        known = np.isin(numbers, shared)
-        has = np.zeros((n, len(shared)), np.float32)
-        has[row[known], np.searchsorted(shared, numbers[known])] = 1
-        tables.append(has)
-    return tables[0] @ tables[1].T > 0
+                yield pa.record_batch([pa.array(ids_y), pa.array(copies_x @ links), pa.array(root_y)], ["id", "n_links", "root"])
 
 
 def _roots(links: np.ndarray, ids_x: np.ndarray, ids_y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -162,16 +168,19 @@ def near_duplicate_embeddings(embeddings: DataFrame) -> DataFrame:
     """
     vectors = embeddings.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>")).withColumn("digest", F.sha2(F.to_json(F.struct("embedding")), 256))
     classes = vectors.where("vec_id IS NOT NULL").groupBy("digest").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
-    passed = stored(classes.select("id", "copies", "embedding").mapInArrow(_normalised, "id bigint, copies bigint, unit binary, filters array<bigint>"), "embedding_duplicates")
+    passed = stored(
+        classes.select("id", "copies", "embedding").mapInArrow(_normalised, "id bigint, copies bigint, unit binary, signs array<bigint>, filters array<bigint>"), "embedding_duplicates"
+    )
 
-    # Only filters where several vectors meet matter from here on.
-    entries = passed.select("id", F.explode("filters").alias("filter"))
+    # Only filters where several vectors meet matter.
+    entries = passed.select("id", "signs", F.explode("filters").alias("filter"))
     meeting = entries.groupBy("filter").agg(F.count("*").alias("n")).where("n > 1")
-    entries = stored(entries.join(meeting, "filter"), "embedding_duplicates")
-    shared = entries.groupBy("id").agg(F.collect_list("filter").alias("filters"))
-    members = entries.join(passed.select("id", "copies", "unit").join(shared, "id"), "id")
-    facing = facing_blocks(members, "filter", "id", ["id", "copies", "unit", "filters"], BLOCK)
-    linked = stored(facing.mapInArrow(_link_blocks, "id bigint, n_links bigint, root bigint"), "embedding_duplicates")
+    ties = facing_blocks(entries.join(meeting, "filter"), "filter", "id", ["id", "signs"], BLOCK).mapInArrow(_similar_signs, "a bigint, b bigint").distinct()
+
+    clusters = stored(connected_components(ties), "embedding_duplicates")
+    sizes = clusters.groupBy("component").agg(F.count("*").alias("n"))
+    members = clusters.join(sizes, "component").withColumnRenamed("node", "id").join(passed.select("id", "copies", "unit"), "id")
+    linked = stored(facing_blocks(members, "component", "id", ["id", "copies", "unit"], BLOCK).mapInArrow(_link_blocks, "id bigint, n_links bigint, root bigint"), "embedding_duplicates")
 
     component = connected_components(linked.selectExpr("id AS a", "root AS b"))
     counts = linked.groupBy("id").agg(F.sum("n_links").alias("n_links"))
