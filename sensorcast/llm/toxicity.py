@@ -30,7 +30,7 @@ LEAST_SHARE = 0.03
 #: Lengths in bytes of the word beginnings.
 BEGINNINGS = (4, 5, 6, 7, 8)
 TOXIC_FROM = 0.3
-STEPS, RATE, SHRINKAGE = 300, 0.05, 3e-4
+STEPS, RATE, SHRINKAGE = 300, 0.05, 2e-4
 
 
 @dataclass
