@@ -25,13 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorcast.functions.predicates import is_complete
-from sensorcast.functions.stats import flatten_summary
-from sensorcast.operators import summaries
+from sensorcast.functions.stats import flatten_summary, summary_arrays
 from sensorcast.operators.splits import recording_trains, sample_trains, with_fold
 from sensorcast.plans import duckdb_sql as sql
 from sensorcast.plans import models
 from sensorcast.plans.common import corpus
-from sensorcast.schema import AGGREGATED, UNAGGREGATED, UNAGGREGATED_ALL_CHANNELS, Preset, preset as preset_named
+from sensorcast.schema import AGGREGATED, CHANNELS, UNAGGREGATED, UNAGGREGATED_ALL_CHANNELS, Preset, preset as preset_named
 
 LABEL = "label"
 LABEL_INDEX = "label_index"
@@ -86,8 +85,12 @@ def sample_training_set(
 
 
 def recording_training_set(spark: SparkSession, tables_dir: str, preset: Preset = AGGREGATED) -> TrainingSet:
-    """One row per recording: its class and the 102 summary features; incomplete ones dropped and counted."""
-    summary = summaries.summarize_recordings(corpus(spark, tables_dir))
+    """One row per recording: its class and the 102 summary features, over the values that are numbers.
+
+    Recordings in which a channel has no number at all are dropped and counted.
+    """
+    numbers = [F.when(~F.isnan(c), F.col(c)).alias(c) for c in CHANNELS]
+    summary = corpus(spark, tables_dir).select("recording_id", LABEL, *numbers).groupBy("recording_id", LABEL).agg(*summary_arrays())
     rows = summary.select("recording_id", LABEL, *flatten_summary())
     complete = is_complete(preset.features)
     counted = rows.agg(F.count_if(~complete).alias("n")).first()

@@ -46,9 +46,10 @@ def test_cross_validation_fits_and_saves(spark, sf01, per_sample):
     assert saved.report["avg_metrics"] == {str(r.max_depth): r.avg_accuracy for r in rows}
 
 
-def test_few_recordings_take_the_same_path(spark, sf01):
+def test_recordings_with_nan_values_are_kept(spark, sf01):
     report = training.train_per_recording(spark, sf01).first()
-    assert report.best_depth in preset("aggregated").depth_grid and report.n_train >= 2
+    assert report.best_depth in preset("aggregated").depth_grid
+    assert report.n_train > 5 and report.n_test > 0 and 0 <= report.accuracy <= 1
 
 
 def test_tree_and_chain(spark, sf01):
