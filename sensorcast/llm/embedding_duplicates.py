@@ -5,7 +5,7 @@ is the pair of a codeword for the first and one for the second half of the rotat
 halves add up, so the few filters that a vector passes are listed without trying the millions of others. Similar
 vectors share a filter almost surely, unrelated ones hardly ever.
 
-Vectors that meet in a filter are first compared by 128 signs of random projections. Those that may be similar form
+Vectors that meet in a filter are first compared by 256 signs of random projections. Those that may be similar form
 clusters, and within a cluster all vectors are compared exactly, in blocks of bounded size. A block gives each of its
 vectors the number of its links and the smallest vector that it reaches, not the pairs, so the output stays in
 proportion to the vectors.
@@ -30,8 +30,8 @@ CODES, CODEWORDS, CAP = 12, 1024, 0.5
 #: Shorter vectors are filled up with zeros, which changes no inner product.
 LEAST_DIMENSIONS = 64
 BLOCK = 512
-#: Signs that may differ. At the similarity asked for 18 of the 128 do on average; more than 42 once in 10 million pairs.
-SIGNS, UNLIKE = 128, 42
+#: Signs that may differ. At the similarity asked for 37 of the 256 do on average; more than 68 once in 10 million pairs.
+SIGNS, UNLIKE = 256, 68
 #: Pairs compared at once within a task.
 PAIRS = 1 << 20
 
@@ -70,7 +70,7 @@ def passed_filters(vectors: np.ndarray) -> list[np.ndarray]:
 
 
 def signs(vectors: np.ndarray) -> np.ndarray:
-    """Signs of random projections of each vector, as two numbers."""
+    """Signs of random projections of each vector, as whole numbers."""
     projections = np.random.default_rng([vectors.shape[1], CODES]).normal(size=(vectors.shape[1], SIGNS))
     return np.packbits(vectors @ projections > 0, axis=1).view(np.int64)
 
@@ -109,7 +109,7 @@ def _similar_signs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         begin_x, n_x = begins[:-1], np.diff(begins)
         begin_y, n_y = np.where(same, begin_x, len(left) + others[:-1]), np.where(same, n_x, np.diff(others))
         ids = np.concatenate([left.field("id").to_numpy(), right.field("id").to_numpy()])
-        bits = np.concatenate([m.field("signs").flatten().to_numpy() for m in (left, right)]).view(np.uint64).reshape(-1, 2)
+        bits = np.concatenate([m.field("signs").flatten().to_numpy() for m in (left, right)]).view(np.uint64).reshape(-1, SIGNS // 64)
         root, n_pairs = ids.copy(), n_x * n_y
         for rows in np.split(np.arange(len(same)), np.flatnonzero(np.diff(np.cumsum(n_pairs) // PAIRS)) + 1):
             n = n_pairs[rows]
