@@ -25,8 +25,8 @@ from sensorcast.llm.words import Words, mix, pieces, range_hashes
 #: Training takes about this many toxic and unlabelled documents, chosen by a hash of their ids.
 TOXIC_DOCUMENTS = 2000
 UNLABELLED_DOCUMENTS = 5000
-#: A feature is used if this share of the toxic examples has it, and three of them at least.
-LEAST_SHARE = 0.03
+#: A feature is used if this many toxic examples have it, however many there are: rare languages and kinds of abuse count.
+LEAST_EXAMPLES = 3
 #: Lengths in bytes of the word beginnings.
 BEGINNINGS = (4, 5, 6, 7, 8)
 TOXIC_FROM = 0.3
@@ -134,11 +134,9 @@ def train(documents: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     unlabelled = texts.where(place < UNLABELLED_DOCUMENTS / n_texts).select("doc_id", F.lit(False).alias("confirmed"))
     chosen = unlabelled.unionByName(confirmed)
     sample = stored(texts.join(chosen, "doc_id").select("confirmed", "text"), "toxicity")
-    examples = {r.confirmed: r["count"] for r in sample.groupBy("confirmed").count().collect()}
-    if len(examples) < 2:
+    if sample.select("confirmed").distinct().count() < 2:
         return None
-    least = max(3, LEAST_SHARE * examples[True])
-    present = sample.where("confirmed").select("text").mapInArrow(_present, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    present = sample.where("confirmed").select("text").mapInArrow(_present, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_EXAMPLES)
     keys = np.sort(present.select("key").toArrow().column("key").to_numpy().view(np.uint64))
     if not len(keys):
         return None

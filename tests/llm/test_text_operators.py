@@ -161,6 +161,15 @@ def test_models_score_every_row(spark):
         assert result.where("score BETWEEN 0 AND 1").count() == n
 
 
+def test_toxicity_learns_rare_kinds_of_abuse(spark):
+    # Made-up words stand for abuse: a common kind in 200 documents and a rare one in 5.
+    texts = [prose(20) + word for word, n in ((" grumpfel", 200), (" zworkalt", 5), ("", 600)) for _ in range(n)]
+    labels = spark.createDataFrame([(i, int(i < 205)) for i in range(len(texts))], "doc_id bigint, toxic int")
+    model = toxicity.train(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), labels)
+    found = by_id(toxicity.score(documents(spark, [prose(20) + " grumpfel", prose(20) + " zworkalt", *(prose(20) for _ in range(3))]), model))
+    assert min(found[0].score, found[1].score) >= toxicity.TOXIC_FROM > max(found[i].score for i in (2, 3, 4))
+
+
 def accuracy(scored, labels, column):
     held = scored.where("held_out").join(labels, "doc_id").where(f"{column} IS NOT NULL")
     return held.selectExpr(f"avg(int(predicted = {column}))").first()[0]
