@@ -37,8 +37,8 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of what is left of each document."""
-    return sentencepieces.encode(docs, tokenizer_path()).withColumn("n_tokens", F.size("tokens"))
+    """Token ids of what is left of each document, and the text decoded from them."""
+    return sentencepieces.encode_and_decode(docs, tokenizer_path())
 
 
 def _counted(docs: DataFrame) -> DataFrame:

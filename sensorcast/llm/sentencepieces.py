@@ -17,6 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -253,6 +254,15 @@ def _decode(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.Reco
         yield pa.record_batch([*(batch.column(n) for n in others), pa.array(texts, pa.string())], [*others, "text"])
 
 
+def _encode_and_decode(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for encoded in _encode(iter([batch.append_column("original", batch.column("text"))]), model):
+            (decoded,) = _decode(iter([encoded]), model)
+            text = decoded.column("text")
+            restored = pc.equal(text, pc.fill_null(decoded.column("original"), ""))
+            yield pa.record_batch([encoded.column("doc_id"), encoded.column("tokens"), text, restored], ["doc_id", "tokens", "text", "restored"])
+
+
 def _model(path: str) -> bytes:
     with open(path, "rb") as file:
         return file.read()
@@ -273,7 +283,16 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     return encoded.select("doc_id", "tokens").mapInArrow(partial(_decode, model=_model(tokenizer)), "doc_id bigint, text string")
 
 
+def encode_and_decode(documents: DataFrame, tokenizer: str) -> DataFrame:
+    """doc_id, n_tokens and tokens of each text, the text that the tokens give back, and whether it is the same (restored).
+
+    One row per input row; a null text counts as empty.
+    """
+    docs = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    both = docs.mapInArrow(partial(_encode_and_decode, model=_model(tokenizer)), "doc_id bigint, tokens array<int>, text string, restored boolean")
+    return both.select("doc_id", F.size("tokens").alias("n_tokens"), "tokens", "text", "restored")
+
+
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Token ids of every document."""
-    encoded = encode(table(spark, tables_dir, "documents"), tokenizer_path())
-    return encoded.select("doc_id", F.size("tokens").alias("n_tokens"), "tokens")
+    """Token ids of every document, and the text decoded from them."""
+    return encode_and_decode(table(spark, tables_dir, "documents"), tokenizer_path())

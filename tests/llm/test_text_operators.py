@@ -121,6 +121,18 @@ def test_encoding_equals_the_library_and_comes_back(spark, tokenizer):
     assert all(decoded[i].text == (t or "") for i, t in enumerate(texts))
 
 
+def test_encoded_documents_hold_the_decoded_text(spark, tokenizer, tmp_path):
+    # The made-up last text holds the character that the tokenizer uses for spaces.
+    texts = [*TEXTS, "a\u2581b"]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = sentencepieces.encoded_documents(spark, str(tmp_path))
+    assert found.count() == len(texts) + 2
+    rows = by_id(found)
+    assert all((rows[i].text, rows[i].restored) == (t or "", True) for i, t in enumerate(TEXTS))
+    assert (rows[len(TEXTS)].text, rows[len(TEXTS)].restored) == ("a b", False)
+    assert all(r.n_tokens == len(r.tokens) for r in rows.values())
+
+
 def test_token_counts_encode_only_new_texts(spark, tokenizer, tmp_path, monkeypatch):
     from sentencepiece import SentencePieceProcessor
 
