@@ -14,9 +14,12 @@ from sensorcast.llm.token_counts import tokenizer_path
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in no language that the labelled documents teach, such as texts without a letter."""
+    """Drop documents without a letter, and those of whose words the model of the labelled documents knows less than half.
+
+    Those are texts in other scripts. Another language in a known script shares its n-grams and stays.
+    """
     found = language.identify(docs, language.train(docs.where(~language.held_out())))
-    return docs.join(found.where(F.col("lang_pred") == language.UNDETERMINED).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(found.where((F.col("lang_pred") == language.UNDETERMINED) | (F.col("known") < 0.5)).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

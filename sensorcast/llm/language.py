@@ -105,8 +105,8 @@ def train(documents: DataFrame) -> LanguageModel | None:
     return LanguageModel(languages, keys[order], scores[order].astype(np.float32))
 
 
-def score_words(words: Words, model: LanguageModel) -> np.ndarray:
-    """Score of each word in each language."""
+def score_words(words: Words, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """Score of each word in each language, and whether the model knows the word or any of its n-grams."""
     scores, known = model.lookup(words.hashes)
     scores[~known] = 0
     unseen, weight = np.flatnonzero(~known), 1.0
@@ -121,35 +121,41 @@ def score_words(words: Words, model: LanguageModel) -> np.ndarray:
         for lang in range(len(model.languages)):
             scores[unseen, lang] = weight * np.bincount(owner, found[:, lang], minlength=len(unseen)) / np.maximum(1, hits)
         unseen = unseen[hits == 0]
-    return scores
+    known[:] = True
+    known[unseen] = False
+    return scores, known
 
 
 def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel | None) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, texts in pieces(batch.column("text")):
             has_letter = np.array(batch.column("has_letter").slice(first, len(texts)).to_pylist(), bool)
-            best, share = np.zeros(len(texts), np.int64), np.zeros(len(texts))
+            best, share, familiar = np.zeros(len(texts), np.int64), np.zeros(len(texts)), np.zeros(len(texts))
             if model is not None:
                 words = Words(texts, LETTERS)
                 # A word that occurs several times in the piece is scored once.
                 _, once, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-                scores = score_words(words.at(once), model)[which]
+                scores, known = (x[which] for x in score_words(words.at(once), model))
                 sums = np.stack([np.bincount(words.texts_of(), scores[:, i], minlength=len(texts)) for i in range(len(model.languages))], axis=1)
                 chances = np.exp(sums - sums.max(axis=1, keepdims=True))
                 best, share = sums.argmax(axis=1), chances.max(axis=1) / chances.sum(axis=1)
+                familiar = np.bincount(words.texts_of(), known, minlength=len(texts)) / np.maximum(1, words.counts)
             named = [model.languages[i] if model is not None and ok else UNDETERMINED for i, ok in zip(best, has_letter, strict=True)]
             columns = [batch.column(name).slice(first, len(texts)) for name in batch.schema.names if name not in ("text", "has_letter")]
-            yield pa.record_batch([*columns, pa.array(named, pa.string()), pa.array(np.where(has_letter, share, 0.0))], [*(n for n in batch.schema.names if n not in ("text", "has_letter")), "lang_pred", "score"])
+            yield pa.record_batch([*columns, pa.array(named, pa.string()), pa.array(np.where(has_letter, share, 0.0)), pa.array(familiar)], [*(n for n in batch.schema.names if n not in ("text", "has_letter")), "lang_pred", "score", "known"])
 
 
 def identify(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """Language of each text: doc_id, lang_pred and score, the share of the winner among all languages' likelihoods.
+    """Language of each text: doc_id, lang_pred, score and known.
+
+    score is the share of the winner among all languages' likelihoods. known is the share of the text's words that the
+    model knows or of which it knows an n-gram; a text in the script of no trained language has hardly any.
 
     A text that is null, empty or holds no letter is 'und' with score 0, as is every text if there is no model. Each
     input row gives a row; columns besides doc_id and text are ignored.
     """
     docs = documents.select(F.col("doc_id").cast("bigint"), F.lower("text").alias("text"), F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter"))
-    return docs.mapInArrow(partial(_predict, model=model), "doc_id bigint, lang_pred string, score double")
+    return docs.mapInArrow(partial(_predict, model=model), "doc_id bigint, lang_pred string, score double, known double")
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

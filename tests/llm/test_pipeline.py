@@ -18,3 +18,13 @@ def test_stages_keep_columns_and_take_effect(spark, sf001):
     assert docs.where("n_chars <> length(text)").count() == 0
     encoded = corpus_pipeline.STAGES[-1][1](spark, docs, sf001)
     assert encoded.count() == counts[4] and encoded.where("n_tokens = 0").count() <= docs.where("text = ''").count()
+
+
+def test_language_stage_drops_languages_that_training_lacks(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    # Made-up texts in scripts that no labelled document uses, one with a Latin name in it, and an English one.
+    texts = ["Сегодня утром мы долго шли вдоль реки", "今天早上 我们沿着河边 走了很久", "Вчера мы купили новый Linux в магазине", "We walked along the river this morning"]
+    added = spark.createDataFrame([(10**6 + i, text, None, None, len(text)) for i, text in enumerate(texts)], docs.schema)
+    kept = corpus_pipeline.identify_language(spark, docs.unionByName(added), sf001)
+    assert [r.doc_id for r in kept.where(f"doc_id >= {10**6}").collect()] == [10**6 + 3]
+    assert kept.count() == docs.count() + 1
