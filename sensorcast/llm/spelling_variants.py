@@ -30,9 +30,10 @@ from sensorcast.llm.words import LOWER_ASCII, mix, prefix_hashes, range_hashes
 LEAST_LETTERS, LEAST_COUNT = 6, 5
 #: A word's form is this many times as frequent as the word.
 FORM_RATIO = 5
-SHORTEST_GRAM, LONGEST_GRAM = 2, 5
+#: Words that share a key agree everywhere but within LONGEST_GRAM letters, so longer grams give far more candidates.
+SHORTEST_GRAM, LONGEST_GRAM = 2, 3
 #: A gram is frequent if it is more than one in this many of all grams of its length; bounds the dictionary.
-GRAM_SHARE = 50_000
+GRAM_SHARE = 1000
 
 LETTERS = "a-zÀ-ÿ"
 _LOWER = LOWER_ASCII.tobytes()
@@ -144,7 +145,7 @@ def near_words(words: DataFrame, share: int = GRAM_SHARE) -> DataFrame:
     """
     # Long words are only moved once, so a hash stands for the word. Words that share one are told apart at the end.
     named = words.select("word", F.xxhash64("word").alias("id"))
-    keys = stored(named.mapInArrow(partial(_keys, dictionary=gram_dictionary(words, share)), "id bigint, key bigint, changed boolean").distinct(), "spelling_variants")
+    keys = stored(named.mapInArrow(partial(_keys, dictionary=gram_dictionary(words, share)), "id bigint, key bigint, changed boolean"), "spelling_variants")
     changed, other = keys.where("changed").select("key", F.col("id").alias("a")), keys.select("key", F.col("id").alias("b"))
     likely = changed.join(other, "key").where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     both = likely.join(named.select(F.col("id").alias("a"), "word"), "a").join(named.select(F.col("id").alias("b"), F.col("word").alias("near")), "b")
