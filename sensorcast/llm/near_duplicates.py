@@ -6,9 +6,9 @@ Two documents are linked if the Jaccard similarity of their sets of five-word sh
    form one class and only one document of a class goes on.
 2. The first half of a signature is cut into 52 bands of 5. A pair at similarity 0.75 misses all bands with
    probability 1e-6.
-3. Within a band value, documents are compared with one pivot, not with each other. As pivots differ between bands,
-   this joins most of a group with few pairs. Only what the pivots left apart is then compared across, in blocks of
-   bounded size.
+3. Within a band value, documents are compared with one pivot, not with each other. The first document as pivot of a
+   few bands already joins most of a group. From then on only band values that hold several components count: first with
+   another pivot in each, then in blocks of bounded size, where everything still apart is compared across.
 4. Signatures of a pair are compared 20 values at a time. The pair goes as soon as the posterior probability that it
    reaches the threshold falls below `MISS`; survivors are checked on their whole shingle sets.
 """
@@ -34,6 +34,8 @@ SIMILAR_PERCENT = 75
 BANDS, BAND_ROWS = 52, 5
 #: Minima in a signature: those of the bands, and as many again to tell apart pairs just below the threshold.
 HASHES = 2 * BANDS * BAND_ROWS
+#: Bands whose pivots are compared first. A document gets as many partners at most, however large its group is.
+FIRST_BANDS = 6
 BATCH = 20
 MISS = 1e-5
 #: Documents of one band value that are compared with as many others at once.
@@ -173,30 +175,25 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     # One row per document and band, for bands that at least two classes share.
     bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(i, F.substring("signature", i * BAND_ROWS + 1, F.lit(BAND_ROWS))))
     bucketed = classes.select("rep", "n_shingles", F.posexplode(bands).alias("band", "bucket"))
-    pivots = bucketed.groupBy("bucket").agg(F.min_by(F.struct("rep", "n_shingles"), F.xxhash64("rep", "bucket")).alias("pivot"), F.count("*").alias("n")).where("n > 1").drop("n")
+    pivots = bucketed.groupBy("bucket").agg(F.min(F.struct("rep", "n_shingles")).alias("pivot"), F.count("*").alias("n")).where("n > 1").drop("n")
     members = stored(bucketed.join(pivots, "bucket"), "near_duplicates")
 
-    pair = [F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")]
-    sizes_allow = f"100 * least(nx, ny) >= {SIMILAR_PERCENT} * greatest(nx, ny)"
-    stars = members.selectExpr("rep AS x", "pivot.rep AS y", "n_shingles AS nx", "pivot.n_shingles AS ny").where("x <> y").where(sizes_allow).select(*pair).distinct()
-    likely = stored(_likely_pairs(stars, classes), "near_duplicates")
-
     # Texts of the documents that can still be linked, so that later joins don't move the whole corpus.
     in_question = members.select(F.col("rep").alias("doc_id")).distinct()
     texts = stored(docs.join(in_question, "doc_id", "left_semi").groupBy("doc_id").agg(F.max("text").alias("text")), "near_duplicates")
 
-    # First the likeliest partner of each document, then the other pairs that are still apart.
-    best = likely.groupBy("a").agg(F.max_by("b", "matches").alias("b"))
-    links = [stored(_confirmed(best, texts), "near_duplicates")]
-    component = connected_components(links[0])
-    apart = _apart(likely.join(best, ["a", "b"], "left_anti"), component)
-    links.append(stored(_confirmed(apart, texts), "near_duplicates"))
+    # The likeliest partner of each document joins most of a group.
+    likely = stored(_likely_pairs(_with_pivot(members.where(F.col("band") < FIRST_BANDS)), classes), "near_duplicates")
+    links = [stored(_confirmed(likely.groupBy("a").agg(F.max_by("b", "matches").alias("b")), texts), "near_duplicates")]
+
+    # Then all pivots of band values whose documents are not yet in one component.
+    apart = stored(_mixed(members, connected_components(links[0])), "near_duplicates")
+    pivots = apart.groupBy("bucket").agg(F.min_by(F.struct("rep", "n_shingles", "component"), F.xxhash64("rep", "bucket")).alias("pivot"))
+    stars = _with_pivot(apart.drop("pivot").join(pivots, "bucket").where("component <> pivot.component"))
+    links.append(stored(_confirmed(_likely_pairs(stars, classes), texts), "near_duplicates"))
 
     # What pivots left apart within a band value is compared block by block.
-    component = connected_components(reduce(DataFrame.unionByName, links))
-    placed = members.join(component.withColumnRenamed("node", "rep"), "rep", "left").select("bucket", "rep", "n_shingles", "band", F.coalesce("component", "rep").alias("component"))
-    mixed = placed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("component").alias("c"), F.max("component").alias("d")).where("c <> d")
-    apart = placed.join(mixed.select("bucket", "n"), "bucket").join(classes.select("rep", "signature"), "rep")
+    apart = _mixed(members, connected_components(reduce(DataFrame.unionByName, links))).join(classes.select("rep", "signature"), "rep")
     facing = facing_blocks(apart, "bucket", "rep", ["rep", "n_shingles", "band", "component", "signature"], BLOCK)
     across = facing.select("left", "right", "same").mapInArrow(_compare_blocks, "a bigint, b bigint").distinct().join(stars, ["a", "b"], "left_anti")
     links.append(stored(_confirmed(across, texts), "near_duplicates"))
@@ -210,6 +207,20 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     )
 
 
+def _with_pivot(members: DataFrame) -> DataFrame:
+    """Each member with its pivot as a pair (a, b), each pair once, if their set sizes allow a link."""
+    pairs = members.selectExpr("rep AS x", "pivot.rep AS y", "n_shingles AS nx", "pivot.n_shingles AS ny")
+    pairs = pairs.where("x <> y").where(f"100 * least(nx, ny) >= {SIMILAR_PERCENT} * greatest(nx, ny)")
+    return pairs.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct()
+
+
+def _mixed(members: DataFrame, component: DataFrame) -> DataFrame:
+    """Members of the band values that hold several components, with their component and the size of the band value (n)."""
+    placed = members.join(component.withColumnRenamed("node", "rep"), "rep", "left").withColumn("component", F.coalesce("component", "rep"))
+    mixed = placed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("component").alias("c"), F.max("component").alias("d")).where("c <> d")
+    return placed.join(mixed.select("bucket", "n"), "bucket")
+
+
 def _likely_pairs(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     """Pairs (a, b) that survive the comparison of their signatures."""
     a = classes.select(F.col("rep").alias("a"), F.col("signature").alias("sig_a"))
@@ -217,13 +228,6 @@ def _likely_pairs(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").select("a", "b", "sig_a", "sig_b").mapInArrow(_compare, "a bigint, b bigint, matches bigint")
 
 
-def _apart(pairs: DataFrame, component: DataFrame) -> DataFrame:
-    """Pairs whose ends are in different components."""
-    for end in ("a", "b"):
-        pairs = pairs.join(component.select(F.col("node").alias(end), F.col("component").alias(f"c_{end}")), end, "left")
-    return pairs.where("coalesce(c_a, a) <> coalesce(c_b, b)").select("a", "b")
-
-
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs whose texts are similar when their whole sets are compared."""
     a = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
