@@ -13,16 +13,17 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from sensorcast.llm.storage import table
+from sensorcast.llm.storage import stored, table
 from sensorcast.llm.words import Words, mix, pieces, range_hashes
 
 #: Training reads about this many documents of each language, chosen by a hash of their ids.
 TRAINING_DOCUMENTS = 4000
-#: The model keeps the words and n-grams with the highest counts, up to this many; it is sent to every task.
-MODEL_ENTRIES = 400_000
+#: Each language keeps its most frequent words and n-grams, up to this many; the model is sent to every task.
+LANGUAGE_ENTRIES = 200_000
 NGRAMS = (4, 3, 2, 1)
 #: An n-gram says less than a word, and less the shorter it is.
 BACKOFF = 0.4
@@ -46,6 +47,10 @@ class LanguageModel:
         return self.scores[at], self.keys[at] == hashes
 
 
+def _lowered(texts: list[bytes]) -> list[bytes]:
+    return [text.decode().lower().encode() for text in texts]
+
+
 def _ngrams(words: Words, chosen: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the n-grams of the chosen words, and the position in `chosen` that each belongs to."""
     first_bytes = np.flatnonzero((words.data & 0xC0) != 0x80)
@@ -62,7 +67,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         langs = batch.column("lang").to_pylist()
         for first, texts in pieces(batch.column("text")):
-            words = Words(texts, LETTERS)
+            words = Words(_lowered(texts), LETTERS)
             text_of = words.texts_of()
             names, lang_of = np.unique(np.array(langs[first : first + len(texts)], object), return_inverse=True)
             for kind in (0, *NGRAMS):
@@ -79,18 +84,20 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def train(documents: DataFrame) -> LanguageModel | None:
     """Learn from documents (doc_id, text, lang); rows without text or lang are left out. None if no row is left.
 
-    At most about TRAINING_DOCUMENTS documents of each language are read and the MODEL_ENTRIES most frequent words and
-    n-grams kept.
+    At most about TRAINING_DOCUMENTS documents of each language are read, and the LANGUAGE_ENTRIES most frequent words
+    and n-grams of each language kept, so a language with few documents keeps its own.
     """
-    labelled = documents.select(F.col("doc_id"), F.lower("text").alias("text"), "lang").dropna(subset=["text", "lang"])
+    labelled = documents.select("doc_id", "text", "lang").dropna(subset=["text", "lang"])
     totals = {lang: n for lang, n in labelled.groupBy("lang").count().collect()}
     if not totals:
         return None
     wanted = F.create_map(*(F.lit(x) for lang, n in totals.items() for x in (lang, min(1.0, TRAINING_DOCUMENTS / n))))
     chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < wanted[F.col("lang")] * 1_000_000)
-    counts = chosen.select("text", "lang").mapInArrow(_count, "lang string, kind int, key bigint, n bigint").groupBy("key", "kind", "lang").agg(F.sum("n").alias("n"))
-    entries = counts.groupBy("key", "kind").agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("n"))
-    most = entries.orderBy(F.desc("total"), "key").limit(MODEL_ENTRIES)
+    counts = stored(chosen.select("text", "lang").mapInArrow(_count, "lang string, kind int, key bigint, n bigint").groupBy("key", "kind", "lang").agg(F.sum("n").alias("n")), "language")
+    #: All that a language has of each kind, entries left out below included.
+    whole = {(r.kind, r.lang): r.n for r in counts.groupBy("kind", "lang").agg(F.sum("n").alias("n")).collect()}
+    ranked = counts.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "key", "kind")))
+    most = ranked.groupBy("key", "kind").agg(F.min("rank").alias("rank"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("n")).where(F.col("rank") <= LANGUAGE_ENTRIES)
     languages = sorted(totals)
     rows = most.select("key", "kind", *(F.coalesce(F.col("n")[lang], F.lit(0)).alias(f"n{i}") for i, lang in enumerate(languages))).toArrow()
     if not rows.num_rows:
@@ -100,7 +107,7 @@ def train(documents: DataFrame) -> LanguageModel | None:
     scores = np.empty_like(n)
     for kind in np.unique(kinds):
         own = kinds == kind
-        scores[own] = np.log((n[own] + 0.5) / (n[own].sum(axis=0) + 0.5 * own.sum()))
+        scores[own] = np.log((n[own] + 0.5) / (np.array([whole.get((kind, lang), 0) for lang in languages]) + 0.5 * own.sum()))
     order = np.argsort(keys)
     return LanguageModel(languages, keys[order], scores[order].astype(np.float32))
 
@@ -128,11 +135,12 @@ def score_words(words: Words, model: LanguageModel) -> tuple[np.ndarray, np.ndar
 
 def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel | None) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first, texts in pieces(batch.column("text")):
+        document = batch.column("document")
+        for first, texts in pieces(document.field("text")):
             has_letter = np.array(batch.column("has_letter").slice(first, len(texts)).to_pylist(), bool)
             best, share, familiar = np.zeros(len(texts), np.int64), np.zeros(len(texts)), np.zeros(len(texts))
             if model is not None:
-                words = Words(texts, LETTERS)
+                words = Words(_lowered(texts), LETTERS)
                 # A word that occurs several times in the piece is scored once.
                 _, once, which = np.unique(words.hashes, return_index=True, return_inverse=True)
                 scores, known = (x[which] for x in score_words(words.at(once), model))
@@ -141,21 +149,30 @@ def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel | None) ->
                 best, share = sums.argmax(axis=1), chances.max(axis=1) / chances.sum(axis=1)
                 familiar = np.bincount(words.texts_of(), known, minlength=len(texts)) / np.maximum(1, words.counts)
             named = [model.languages[i] if model is not None and ok else UNDETERMINED for i, ok in zip(best, has_letter, strict=True)]
-            columns = [batch.column(name).slice(first, len(texts)) for name in batch.schema.names if name not in ("text", "has_letter")]
-            yield pa.record_batch([*columns, pa.array(named, pa.string()), pa.array(np.where(has_letter, share, 0.0)), pa.array(familiar)], [*(n for n in batch.schema.names if n not in ("text", "has_letter")), "lang_pred", "score", "known"])
+            yield pa.record_batch(
+                [document.slice(first, len(texts)), pa.array(named, pa.string()), pa.array(np.where(has_letter, share, 0.0)), pa.array(familiar)],
+                ["document", "lang_pred", "score", "known"],
+            )
 
 
-def identify(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """Language of each text: doc_id, lang_pred, score and known.
+def with_language(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
+    """Each input row as a struct `document`, next to the language of its text: lang_pred, score and known.
 
     score is the share of the winner among all languages' likelihoods. known is the share of the text's words that the
     model knows or of which it knows an n-gram; a text in the script of no trained language has hardly any.
 
-    A text that is null, empty or holds no letter is 'und' with score 0, as is every text if there is no model. Each
-    input row gives a row; columns besides doc_id and text are ignored.
+    A text that is null, empty or holds no letter is 'und' with score 0, as is every text if there is no model. Rows may
+    repeat and have any further columns; nothing is shuffled.
     """
-    docs = documents.select(F.col("doc_id").cast("bigint"), F.lower("text").alias("text"), F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter"))
-    return docs.mapInArrow(partial(_predict, model=model), "doc_id bigint, lang_pred string, score double, known double")
+    rows = documents.select(F.struct("*").alias("document"), F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter"))
+    schema = T.StructType([rows.schema["document"]]).add("lang_pred", "string").add("score", "double").add("known", "double")
+    return rows.mapInArrow(partial(_predict, model=model), schema)
+
+
+def identify(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
+    """Language of each text as doc_id, lang_pred, score and known; see with_language."""
+    found = with_language(documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")), model)
+    return found.select("document.doc_id", "lang_pred", "score", "known")
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

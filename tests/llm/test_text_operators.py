@@ -64,6 +64,33 @@ def test_near_duplicates_match_brute_force(spark):
     assert found[None].component_id is None and found[None].kept
 
 
+def test_partners_of_a_document_do_not_grow_with_its_group(spark, monkeypatch):
+    compared = []
+    likely_pairs = near_duplicates._likely_pairs
+    monkeypatch.setattr(near_duplicates, "_likely_pairs", lambda pairs, classes: compared.append(pairs.count()) or likely_pairs(pairs, classes))
+    for size in (200, 800):
+        # Made-up copies of one text, each with another word changed.
+        words = BASE.split(" ")
+        docs = spark.createDataFrame([(i, " ".join([*words[: i % 300], f"edit{i}", *words[i % 300 + 1 :]])) for i in range(size)], "doc_id bigint, text string")
+        compared.clear()
+        assert {r.component_id for r in near_duplicates.near_duplicates(docs).collect()} == {0}
+        assert 0 < sum(compared) <= near_duplicates.FIRST_BANDS * size
+
+
+def test_small_language_keeps_its_words_beside_large_ones(spark, monkeypatch):
+    # Made-up languages: two large ones with many words, and one with few documents.
+    monkeypatch.setattr(language, "LANGUAGE_ENTRIES", 300)
+    rng = random.Random(1)
+    texts = [("baca dade face gabe", "small")] * 2
+    for lang, letters in (("large", "abcde"), ("second", "cdefg")):
+        texts += [(" ".join("".join(rng.choices(letters, k=6)) for _ in range(200)), lang) for _ in range(60)]
+    docs = spark.createDataFrame([(i, t, lang) for i, (t, lang) in enumerate(texts)], "doc_id bigint, text string, lang string")
+    model = language.train(docs)
+    found = language.identify(spark.createDataFrame([(1, "face baca dade")], "doc_id bigint, text string"), model).first()
+    assert found.lang_pred == "small"
+    assert len(model.keys) <= 3 * 300
+
+
 def test_repeated_passages_match_brute_force(spark):
     docs = documents(spark)
     spans = {r.doc_id: repeated_passages.merged(r.spans) for r in repeated_passages.repeated_spans(docs).collect()}
