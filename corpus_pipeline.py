@@ -18,8 +18,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
     Those are texts in other scripts. Another language in a known script shares its n-grams and stays.
     """
-    found = language.identify(docs, language.train(docs.where(~language.held_out())))
-    return docs.join(found.where((F.col("lang_pred") == language.UNDETERMINED) | (F.col("known") < 0.5)).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    found = language.with_language(docs, language.train(docs.where(~language.held_out())))
+    return found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("known") >= 0.5)).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
