@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorcast.llm.storage import table
-from sensorcast.llm.words import mix, pieces, prefix_hashes, range_hashes
+from sensorcast.llm.words import mix, pieces, prefix_hashes, range_hashes, release_memory
 
 DEPTH = 50
 GRAM = 8
@@ -136,6 +136,7 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [_unpacked(p) for p in packed]
         doc, at, size = (np.concatenate([p[i] for p in parts]) for i in range(3))
         yield _spans(*_repeated_runs(doc, at, size, b"".join(p[3] for p in parts)))
+        release_memory()
 
 
 def _spans(doc: np.ndarray, at: np.ndarray, size: np.ndarray) -> pa.RecordBatch:

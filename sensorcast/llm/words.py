@@ -6,6 +6,7 @@ depend on Python. Texts are handled in pieces of 2 MB to keep the arrays small;
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from copy import copy
 
@@ -79,6 +80,15 @@ def pieces(column: pa.Array | pa.ChunkedArray, max_bytes: int = PIECE_BYTES) ->
         last = max(first + 1, int(np.searchsorted(ends, full, "right")))
         yield first, [text or b"" for text in column.slice(first, last - first).to_pylist()]
         first = last
+        release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. Python workers are reused, so that it would else add up over many jobs."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 class Words:
