@@ -36,9 +36,12 @@ ALPHANUMERIC[48:58] = ALPHANUMERIC[97:123] = ALPHANUMERIC[128:] = True
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that any of their bits can serve as a hash."""
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return x ^ (x >> np.uint64(32))
+    x = x ^ (x >> np.uint64(32))
+    for _ in range(2):
+        # In place, as x can be large.
+        x *= np.uint64(0xD6E8FEB86659FD93)
+        x ^= x >> np.uint64(32)
+    return x
 
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -58,10 +61,10 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 def prefix_hashes(data: np.ndarray) -> np.ndarray:
     """Running hash of bytes or other small numbers; range_hashes takes any range out of it."""
     up, _ = powers(len(data) + 1)
-    values = _BYTE_VALUES[data] if data.dtype == np.uint8 else mix(data.astype(np.uint64) + np.uint64(_BASE))
     out = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(values * up[:-1], out=out[1:])
-    return out
+    out[1:] = _BYTE_VALUES[data] if data.dtype == np.uint8 else mix(data.astype(np.uint64) + np.uint64(_BASE))
+    out[1:] *= up[:-1]
+    return np.cumsum(out, out=out)
 
 
 def range_hashes(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
