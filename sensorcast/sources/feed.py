@@ -24,6 +24,7 @@ REASON_NOT_JSON = "not_json"
 
 # Quoted spellings in channel fields that Spark's JSON reader would otherwise turn into special doubles.
 _QUOTED_SPECIAL_NUMBER = rf'("(?:{"|".join(CHANNELS)})"\s*:\s*)"[+-]?(?:NaN|Infinity|INF|Inf)"'
+_MAY_HOLD_QUOTED_SPECIAL_NUMBER = r'"[+-]?(?:NaN|Inf|INF)'
 _STRICT = {"allowSingleQuotes": "false"}
 
 SAMPLE_ELEMENT = T.StructType(
@@ -36,26 +37,32 @@ SAMPLE_ELEMENT = T.StructType(
 
 
 def clean_text(value: Column) -> Column:
-    """The line without surrounding white space and leading byte-order mark."""
-    return strip_line(value)
+    """The line without surrounding white space and leading byte-order mark; most lines have neither."""
+    return F.when(value.startswith("{") & value.endswith("}"), value).otherwise(strip_line(value))
 
 
 def parse_elements(text: Column, element: T.DataType) -> Column:
     """Array with the objects of a good line; null for a line that is not one object or array of objects.
 
     The text is read inside brackets of its own, so text after the JSON value
-    is an error or gives a second element.
+    is an error or gives a second element. Each line is read once: the lambda
+    binds what was read before it is looked at.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit("]"))
-    one = F.from_json(wrapped, T.ArrayType(element), _STRICT)
-    burst = F.from_json(wrapped, T.ArrayType(T.ArrayType(element)), _STRICT)
-    objects = F.when(text.startswith("{") & (F.size(one) == 1), one).when(text.startswith("[") & (F.size(burst) == 1), burst[0])
-    return F.when(F.forall(objects, lambda o: o.isNotNull()), objects)
+    is_object = text.startswith("{")
+    wrapped = F.when(is_object, F.concat(F.lit("[["), text, F.lit("]]"))).when(text.startswith("["), F.concat(F.lit("["), text, F.lit("]")))
+    read = F.from_json(wrapped, T.ArrayType(T.ArrayType(element)), _STRICT)
+
+    def objects(values: Column) -> Column:
+        good = (F.size(values) == 1) & F.forall(values[0], lambda o: o.isNotNull()) & (~is_object | (F.size(values[0]) == 1))
+        return F.when(good, values[0])
+
+    return F.transform(F.array(read), objects)[0]
 
 
 def parse_samples(text: Column) -> Column:
     """Array of sample structs for a good line; null for a line that is not an object or array of objects."""
-    return parse_elements(F.regexp_replace(text, _QUOTED_SPECIAL_NUMBER, "$1null"), SAMPLE_ELEMENT)
+    unquoted = F.regexp_replace(text, _QUOTED_SPECIAL_NUMBER, "$1null")
+    return parse_elements(F.when(text.rlike(_MAY_HOLD_QUOTED_SPECIAL_NUMBER), unquoted).otherwise(text), SAMPLE_ELEMENT)
 
 
 def with_parsed(lines: DataFrame) -> DataFrame:
@@ -82,14 +89,14 @@ def string_label(variant: Column) -> Column:
 def explode_samples(parsed: DataFrame, keep: tuple[str, ...] = ("received_at", "sender")) -> DataFrame:
     """One row per sample of the good lines: the ``keep`` columns, ``position`` (1-based), ``label``,
     ``device_ts`` and the 34 channels."""
-    exploded = parsed.select(*keep, F.posexplode("samples").alias("pos", "s"))
-    return exploded.select(
-        *keep,
-        (F.col("pos") + 1).cast("int").alias("position"),
-        string_label(F.col("s.label")).alias("label"),
-        F.col("s.timestamp").alias("device_ts"),
-        *[F.col(f"s.{c}").alias(c) for c in CHANNELS],
+    # Fields are taken from each sample before the rows are made: taken afterwards, Spark would parse the line for each field.
+    fields = F.transform(
+        "samples",
+        lambda s, i: F.struct(
+            (i + 1).cast("int").alias("position"), string_label(s["label"]).alias("label"), s["timestamp"].alias("device_ts"), *[s[c].alias(c) for c in CHANNELS]
+        ),
     )
+    return parsed.select(*keep, F.inline(fields))
 
 
 def parse_json_lines(lines: DataFrame) -> DataFrame:
