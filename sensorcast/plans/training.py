@@ -12,11 +12,12 @@ fits and released afterwards.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from multiprocessing.pool import ThreadPool
 
 from pyspark import StorageLevel, inheritable_thread_target
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import PCA, IndexToString, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -76,7 +77,7 @@ def sample_training_set(
     spark: SparkSession, tables_dir: str, preset: Preset, split_by_recording: bool = False
 ) -> TrainingSet:
     """Distinct active corpus samples; incomplete ones are dropped and counted."""
-    rows = corpus(spark, tables_dir).select("recording_id", "line_no", LABEL, *preset.features)
+    rows = corpus(spark, tables_dir).select("recording_id", "line_no", LABEL, "rotations", *preset.features)
     complete = is_complete(preset.features)
     counted = rows.agg(F.count_if(~complete).alias("n")).first()
     trains = recording_trains(preset.train_percent) if split_by_recording else sample_trains(preset.train_percent)
@@ -108,31 +109,43 @@ def training_set(spark: SparkSession, tables_dir: str, preset: Preset, split_by_
     return sample_training_set(spark, tables_dir, preset, split_by_recording)
 
 
-def cross_validate(train: DataFrame, preset: Preset) -> dict[int, float | None]:
-    """Mean held-out accuracy of each tree depth over the keyed ``fold`` column.
+def share_right(scored: DataFrame) -> float:
+    """Accuracy of the predictions in ``scored``, which must have rows."""
+    n, correct = accuracy(scored)
+    return correct / n
+
+
+def classifier(preset: Preset, max_depth: int) -> DecisionTreeClassifier:
+    return chain(preset, max_depth).getStages()[-1]
+
+
+def cross_validate(
+    train: DataFrame,
+    preset: Preset,
+    tree: Callable[[Preset, int], Estimator] = classifier,
+    measure: Callable[[DataFrame], float] = share_right,
+    target: str = LABEL_INDEX,
+) -> dict[int, float | None]:
+    """Mean held-out measure (accuracy) of each tree depth over the keyed ``fold`` column.
 
     The projection is fitted once per fold and shared by all depths. A fold
     counts if it has rows and leaves at least two to fit on; without such a
-    fold every depth's accuracy is None.
+    fold every depth's measure is None.
     """
     sizes = {r["fold"]: r["n"] for r in train.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
     usable = [fold for fold, n in sorted(sizes.items()) if sum(sizes.values()) - n >= 2]
 
-    def accuracies(fold: int) -> list[float]:
+    def measures(fold: int) -> list[float]:
         fitted_on, held_out = train.where(F.col("fold") != fold), train.where(F.col("fold") == fold)
         *before, _ = chain(preset).getStages()
         projection = Pipeline(stages=before).fit(fitted_on)
-        columns = [PCA_FEATURES, LABEL_INDEX]
+        columns = [PCA_FEATURES, target]
         projected = projection.transform(fitted_on).select(*columns)
         scored = projection.transform(held_out).select(*columns)
-        out = []
-        for depth in preset.depth_grid:
-            n, correct = accuracy(chain(preset, depth).getStages()[-1].fit(projected).transform(scored))
-            out.append(correct / n)
-        return out
+        return [measure(tree(preset, depth).fit(projected).transform(scored)) for depth in preset.depth_grid]
 
     with ThreadPool(preset.cv_parallelism) as pool:
-        by_fold = pool.map(inheritable_thread_target(train.sparkSession)(accuracies), usable)
+        by_fold = pool.map(inheritable_thread_target(train.sparkSession)(measures), usable)
     return {d: sum(f[i] for f in by_fold) / len(by_fold) if by_fold else None for i, d in enumerate(preset.depth_grid)}
 
 

@@ -83,8 +83,10 @@ UNAGGREGATED = Preset("unaggregated", SAMPLE_FEATURES, 20, (10, 20, 30), 10)
 AGGREGATED = Preset("aggregated", SUMMARY_FEATURES, 60, (5, 10, 20, 30), 3, cv_parallelism=1)
 # Per-sample model over all 34 channels, otherwise as UNAGGREGATED.
 UNAGGREGATED_ALL_CHANNELS = Preset("unaggregated_all_channels", CHANNELS, 20, (10, 20, 30), 10)
+# Regression of the rotation count itself on single samples.
+ROTATIONS = Preset("rotations", SAMPLE_FEATURES, 20, (10, 20, 30), 10)
 
-PRESETS = {p.name: p for p in (UNAGGREGATED, AGGREGATED, UNAGGREGATED_ALL_CHANNELS)}
+PRESETS = {p.name: p for p in (UNAGGREGATED, AGGREGATED, UNAGGREGATED_ALL_CHANNELS, ROTATIONS)}
 
 
 def preset(name: str) -> Preset:

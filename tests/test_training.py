@@ -7,8 +7,8 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from sensorcast.plans import models, scoring, training
-from sensorcast.schema import UNAGGREGATED, preset
+from sensorcast.plans import models, regression, scoring, training
+from sensorcast.schema import ROTATIONS, UNAGGREGATED, preset
 from sensorcast.streaming import jobs
 
 
@@ -79,3 +79,12 @@ def test_recording_decisions_mostly_right(spark, sf01, per_sample):
     n = decided.count()
     right = decided.where(F.col("label") == F.col("true_label")).count()
     assert n > 0 and right / n > 0.5
+
+
+def test_rotation_regression_beats_the_mean(spark, sf01):
+    row = regression.train_rotation_regression(spark, sf01).first()
+    assert row.n_train > row.n_test > 0 and row.best_depth in ROTATIONS.depth_grid
+    assert 0 <= row.rmse < 0.8 * row.baseline_rmse
+    saved = models.load_model(spark, models.registry_path(spark, sf01, ROTATIONS.name), ROTATIONS.name)
+    errors = {int(d): e for d, e in saved.report["errors"].items()}
+    assert row.best_depth == min(errors, key=lambda d: (errors[d], d))
