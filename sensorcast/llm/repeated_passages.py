@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorcast.llm.storage import table
-from sensorcast.llm.words import mix, pieces, prefix_hashes, range_hashes, release_memory
+from sensorcast.llm.words import mix, pieces, release_memory
 
 DEPTH = 50
 GRAM = 8
@@ -77,7 +77,8 @@ def _send(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Record
             inside = (text < len(texts)) & (starts + DEPTH <= begins[np.minimum(text + 1, len(texts))])
             starts, ends, text = starts[inside], ends[inside], text[inside]
             doc = ids[first + text]
-            run = range_hashes(prefix_hashes(np.frombuffer(data, np.uint8)), starts, ends)
+            # Runs are only compared within this piece, so Python's own hash serves and takes no arrays.
+            run = np.fromiter((hash(data[a:b]) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)), np.int64, len(starts))
             order = np.lexsort((doc, run))
             new = np.append(True, run[order][1:] != run[order][:-1])
             smallest = doc[order][new][np.cumsum(new) - 1]
