@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from sensorcast.llm.blocks import facing_blocks
 from sensorcast.llm.components import connected_components
-from sensorcast.llm.storage import stored, table
+from sensorcast.llm.storage import drop_stored, stored, table
 from sensorcast.llm.words import NOT_SPACE, Words, mix, pieces, window_hashes
 
 SHINGLE_WORDS = 5
@@ -187,9 +187,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     links = [stored(_confirmed(likely.groupBy("a").agg(F.max_by("b", "matches").alias("b")), texts), "near_duplicates")]
 
     # Then all pivots of band values whose documents are not yet in one component.
-    apart = stored(_mixed(members, connected_components(links[0])), "near_duplicates")
-    pivots = apart.groupBy("bucket").agg(F.min_by(F.struct("rep", "n_shingles", "component"), F.xxhash64("rep", "bucket")).alias("pivot"))
-    stars = _with_pivot(apart.drop("pivot").join(pivots, "bucket").where("component <> pivot.component"))
+    apart_first = stored(_mixed(members, connected_components(links[0])), "near_duplicates")
+    pivots = apart_first.groupBy("bucket").agg(F.min_by(F.struct("rep", "n_shingles", "component"), F.xxhash64("rep", "bucket")).alias("pivot"))
+    stars = _with_pivot(apart_first.drop("pivot").join(pivots, "bucket").where("component <> pivot.component"))
     links.append(stored(_confirmed(_likely_pairs(stars, classes), texts), "near_duplicates"))
 
     # What pivots left apart within a band value is compared block by block.
@@ -199,6 +199,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     links.append(stored(_confirmed(across, texts), "near_duplicates"))
 
     component = connected_components(reduce(DataFrame.unionByName, [copies, *links]))
+    for used in (classes, members, likely, apart_first, texts, *links):
+        drop_stored(used)
     return (
         described.select("doc_id", "n_shingles")
         .join(component.withColumnRenamed("node", "doc_id"), "doc_id", "left")
