@@ -37,6 +37,7 @@ LABEL = "label"
 LABEL_INDEX = "label_index"
 FEATURES = "features"
 PCA_FEATURES = "pcaFeatures"
+RECORDING_SPLIT = "unaggregated_recording_split"
 
 
 def label_indexer(train: DataFrame) -> StringIndexerModel:
@@ -215,6 +216,20 @@ def ensure_model(spark: SparkSession, tables_dir: str, preset_name: str) -> mode
     return train(spark, tables_dir, preset_named(preset_name))
 
 
+def train_recording_split_model(spark: SparkSession, tables_dir: str) -> models.SavedModel:
+    """The per-sample model trained with whole recordings held out, saved under a name of its own."""
+    path = models.registry_path(spark, tables_dir, RECORDING_SPLIT)
+    return train(spark, tables_dir, UNAGGREGATED, split_by_recording=True, save_to=path)
+
+
+def ensure_recording_split_model(spark: SparkSession, tables_dir: str) -> models.SavedModel:
+    """The saved per-sample model that has not seen the held-out recordings, training it first if none was saved."""
+    path = models.registry_path(spark, tables_dir, RECORDING_SPLIT)
+    if models.read_metadata(spark, path) is not None:
+        return models.load_model(spark, path, UNAGGREGATED.name)
+    return train_recording_split_model(spark, tables_dir)
+
+
 REPORT_SCHEMA = "n_train bigint, n_test bigint, n_dropped bigint, best_depth int, accuracy double"
 
 
@@ -247,14 +262,7 @@ def train_per_sample_all_channels(spark: SparkSession, tables_dir: str) -> DataF
 
 def train_on_recording_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-sample classifier with whole recordings held out; one report row."""
-    saved = train(
-        spark,
-        tables_dir,
-        UNAGGREGATED,
-        split_by_recording=True,
-        save_to=models.registry_path(spark, tables_dir, "unaggregated_recording_split"),
-    )
-    return _report_frame(spark, saved, with_recordings=True)
+    return _report_frame(spark, train_recording_split_model(spark, tables_dir), with_recordings=True)
 
 
 def cross_validate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
