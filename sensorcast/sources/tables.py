@@ -11,6 +11,7 @@ sender, value).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorcast.schema import CHANNELS
@@ -48,12 +49,20 @@ def live_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, LIVE_LINES)
 
 
-def live_lines_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The live feed as a stream of ``live_lines*.parquet`` in ``tables_dir``, each a file or a folder of part files."""
+def live_lines_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None, with_position: bool = False) -> DataFrame:
+    """The live feed as a stream of ``live_lines*.parquet`` in ``tables_dir``, each a file or a folder of part files.
+
+    ``with_position`` adds ``file`` (its time and path, in order of arrival) and
+    ``row_index``, the place of a line in its file.
+    """
     reader = spark.readStream.schema(LIVE_LINES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(f"{tables_dir.rstrip('/')}/{LIVE_LINES}*.parquet")
+    lines = reader.parquet(f"{tables_dir.rstrip('/')}/{LIVE_LINES}*.parquet")
+    if not with_position:
+        return lines
+    file = F.struct("_metadata.file_modification_time", "_metadata.file_path").alias("file")
+    return lines.select("*", file, F.col("_metadata.row_index").alias("row_index"))
 
 
 SAMPLE_COLUMNS = ("recording_id", "line_no", "recorded_at", *CHANNELS)
