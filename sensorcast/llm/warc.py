@@ -27,6 +27,8 @@ from sensorcast.llm.storage import stored, table
 
 #: Payloads under this size are always written in full.
 LEAST_REVISIT_BYTES = 100
+MOST_TASKS = 20_000
+REVISIT_PARTS = 32
 #: A new archive is begun when one holds so many bytes of pages.
 ARCHIVE_BYTES = 64 << 20
 READ_BYTES = 1 << 20
@@ -156,8 +158,9 @@ def normalise_archives(records: DataFrame, source: str, target: str) -> DataFram
     first = records.where(F.col("payload_bytes") >= LEAST_REVISIT_BYTES).groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
     revisits = records.join(first, "digest").where((F.col("page_id") != F.col("first_id")) & (F.col("payload_bytes") >= LEAST_REVISIT_BYTES)).select("archive", F.struct("page_id", "first_id").alias("revisit"))
     work = records.select("archive", F.lit(None).cast("struct<page_id: bigint, first_id: bigint>").alias("revisit")).distinct().unionByName(revisits)
-    # An archive is one unit of work, and holds a bounded number of pages.
-    per_archive = work.groupBy("archive").agg(F.collect_list("revisit").alias("revisits"))
+    # An archive is one unit of work, and holds a bounded number of pages. Its row is tiny, so Spark would put many into one task.
+    n_archives = records.select("archive").distinct().count()
+    per_archive = work.groupBy("archive").agg(F.collect_list("revisit").alias("revisits")).repartition(min(max(n_archives, 1), MOST_TASKS), "archive")
     return stored(per_archive.mapInArrow(partial(_normalise, source=source, target=target), "index string, n_records bigint"), "warc")
 
 
@@ -197,7 +200,11 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     indexes = normalise_archives(records, f"{folder}/whole", f"{folder}/members")
     read = read_archives(spark, f"{folder}/members", indexes)
     described = stored(read.select("page_id", "record_type", "refers_to", F.octet_length("payload").cast("bigint").alias("payload_bytes"), F.sha2("payload", 256).alias("payload_digest")), "warc")
-    originals = described.where("record_type = 'response'").groupBy(F.col("page_id").alias("refers_to")).agg(F.first("payload_bytes").alias("n"), F.first("payload_digest").alias("d"))
-    return described.join(originals, "refers_to", "left").select(
-        "page_id", F.coalesce("payload_bytes", "n").alias("payload_bytes"), F.coalesce("payload_digest", "d").alias("payload_digest"), "record_type", "refers_to"
-    )
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    responses, revisits = described.where("refers_to IS NULL"), described.where("refers_to IS NOT NULL")
+    # One page may have a large share of all revisits, so each original is there once for every part of its revisits.
+    referred = responses.withColumnRenamed("refers_to", "none").join(revisits.select("refers_to").distinct(), F.col("page_id") == F.col("refers_to"))
+    originals = referred.groupBy("refers_to").agg(F.first("payload_bytes").alias("payload_bytes"), F.first("payload_digest").alias("payload_digest"))
+    originals = originals.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(REVISIT_PARTS - 1))))
+    parted = revisits.drop("payload_bytes", "payload_digest").withColumn("part", F.pmod(F.hash("page_id"), F.lit(REVISIT_PARTS)))
+    return responses.select(*columns).unionByName(parted.join(originals, ["refers_to", "part"], "left").select(*columns))
