@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from sensorcast.plans import models, regression, scoring, training
@@ -37,6 +38,27 @@ def test_depth_choice():
     assert training.best_depth({5: None, 10: None}) == 5
 
 
+@pytest.fixture(scope="module")
+def packed_rows(spark):
+    """Made-up rows whose classes overlap, so that trees of different depths judge differently."""
+    noise = [F.rand(i) * 3 + F.col("id") % 3 for i in range(3)]
+    rows = spark.range(600).select((F.col("id") % 3).cast("double").alias("label_index"), (F.col("id") % 2).alias("fold"), array_to_vector(F.array(*noise)).alias("features"))
+    return rows.persist()
+
+
+def test_cross_validation_grows_one_tree_per_fold(packed_rows):
+    small, grown = replace(UNAGGREGATED, pca_k=3, depth_grid=(1, 3, 30), num_folds=2), []
+
+    def tree(chosen, depth):
+        grown.append(depth)
+        return training.classifier(chosen, depth)
+
+    together = training.cross_validate(packed_rows, small, tree)
+    assert grown == [30, 30]
+    alone = {d: training.cross_validate(packed_rows, replace(small, depth_grid=(d,)))[d] for d in small.depth_grid}
+    assert together == pytest.approx(alone) and len(set(alone.values())) == 3
+
+
 def test_cross_validation_fits_and_saves(spark, sf01, per_sample):
     models.save_model(spark, replace(per_sample, report={"avg_metrics": {}}), models.registry_path(spark, sf01, UNAGGREGATED.name))
     rows = training.cross_validate_job(spark, sf01).orderBy("max_depth").collect()
