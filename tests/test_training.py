@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import time
 from dataclasses import replace
+from multiprocessing.pool import ThreadPool
 
 import pytest
 from pyspark.ml.functions import array_to_vector
@@ -59,6 +61,21 @@ def test_cross_validation_grows_one_tree_per_fold(packed_rows):
     assert together == pytest.approx(alone) and len(set(alone.values())) == 3
 
 
+def test_one_projection_is_solved_at_a_time(packed_rows, monkeypatch):
+    running, most = [], []
+
+    def fit(self, rows):
+        running.append(1)
+        most.append(len(running))
+        time.sleep(0.1)
+        running.pop()
+
+    monkeypatch.setattr(training.PCA, "fit", fit)
+    with ThreadPool(4) as pool:
+        pool.map(lambda _: training.fit_projection(packed_rows, UNAGGREGATED), range(4))
+    assert most == [1, 1, 1, 1]
+
+
 def test_cross_validation_fits_and_saves(spark, sf01, per_sample):
     models.save_model(spark, replace(per_sample, report={"avg_metrics": {}}), models.registry_path(spark, sf01, UNAGGREGATED.name))
     rows = training.cross_validate_job(spark, sf01).orderBy("max_depth").collect()
