@@ -61,6 +61,21 @@ def test_cross_validation_grows_one_tree_per_fold(packed_rows):
     assert together == pytest.approx(alone) and len(set(alone.values())) == 3
 
 
+def test_folds_share_passes_over_the_rows(spark, packed_rows, monkeypatch):
+    """However many folds, there are as many jobs, also where upper levels are grown before branches are dealt to tasks."""
+    small = replace(UNAGGREGATED, pca_k=3, depth_grid=(3, 8))
+    in_one_task = training.cross_validate(packed_rows, small)
+    monkeypatch.setattr(training.branches, "ROWS_PER_TASK", 200)
+    jobs_run, found = {}, {}
+    for folds in (2, 6):
+        rows = packed_rows.withColumn("fold", F.monotonically_increasing_id() % folds)
+        spark.sparkContext.setJobGroup(f"{folds} folds", "")
+        found[folds] = training.cross_validate(rows, small)
+        jobs_run[folds] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{folds} folds"))
+    assert jobs_run[2] == jobs_run[6] > 0
+    assert all(found[6][depth] == pytest.approx(in_one_task[depth], abs=0.1) and found[6][depth] > 0.5 for depth in small.depth_grid)
+
+
 def test_one_projection_is_solved_at_a_time(packed_rows, monkeypatch):
     running, most = [], []
 
