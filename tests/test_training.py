@@ -91,6 +91,20 @@ def test_one_projection_is_solved_at_a_time(packed_rows, monkeypatch):
     assert most == [1, 1, 1, 1]
 
 
+def test_refit_finds_the_components_without_the_solver_that_may_not_converge(packed_rows, monkeypatch):
+    small = replace(UNAGGREGATED, pca_k=2)
+    usual = training.fit_projection(packed_rows, small)
+
+    def fit(self, rows):
+        raise RuntimeError("NotConvergedException")
+
+    monkeypatch.setattr(training.PCA, "fit", fit)
+    _, found, tree = training.fit_packed(packed_rows, small, training.classifier(small, 5)).stages
+    assert abs(found.pc.toArray()) == pytest.approx(abs(usual.pc.toArray()))
+    assert found.explainedVariance.toArray() == pytest.approx(usual.explainedVariance.toArray())
+    assert found.getK() == 2 and 1 < tree.depth <= 5
+
+
 def test_cross_validation_fits_and_saves(spark, sf01, per_sample):
     models.save_model(spark, replace(per_sample, report={"avg_metrics": {}}), models.registry_path(spark, sf01, UNAGGREGATED.name))
     rows = training.cross_validate_job(spark, sf01).orderBy("max_depth").collect()
